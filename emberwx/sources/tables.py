@@ -28,9 +28,20 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, merge_
     return reader.load(path)
 
 
+def for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it touches (tasks times
+    partitions small files). The rebalance hint shuffles by the partition columns, and
+    adaptive execution splits an oversized partition (one hot day) into several tasks and
+    files while merging small ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``; a second run replaces the first."""
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = for_partitioned_write(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -48,7 +59,7 @@ def append_table(
     Parquet keeps each file's own schema and merges at read time (``read_table(...,
     merge_schema=True)``); Delta merges in the log when ``mergeSchema`` is set.
     """
-    writer = df.write.format(fmt).mode("append")
+    writer = for_partitioned_write(df, partition_by).write.format(fmt).mode("append")
     if merge_schema and fmt != "parquet":
         writer = writer.option("mergeSchema", "true")
     if partition_by:

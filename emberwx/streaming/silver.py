@@ -20,6 +20,7 @@ from emberwx.feeds import FIRE, Feed
 from emberwx.operators.fire_features import add_fire_features
 from emberwx.operators.parse import parse_feed
 from emberwx.operators.weather_features import add_weather_features
+from emberwx.sources.tables import for_partitioned_write
 from emberwx.sources.topic import Topic, stream_topic
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ def start_silver_stream(
     """
     rows = silver_rows(stream_topic(spark, topic, max_per_trigger or feed.max_per_trigger), feed)
     writer = (
-        rows.writeStream.format(fmt)
+        for_partitioned_write(rows, feed.partition_by).writeStream.format(fmt)
         .outputMode("append")
         .partitionBy(*feed.partition_by)
         .option("checkpointLocation", checkpoint)
