@@ -17,8 +17,9 @@ _PLAIN = r'(?:[^",][^,]*)?'
 _CELL = f"(?:{_QUOTED}|{_PLAIN})"
 # A line every cell of which is complete; a line ending inside a quote fails this.
 CSV_LINE = f"^{_CELL}(?:,{_CELL})*$"
-# Finds each cell in turn; group 1 is the raw cell.
-CSV_CELL = f"(?:^|,)({_QUOTED}|[^,]*)"
+# Finds each cell in turn in the line with a comma put in front; group 1 is the raw cell.
+# Every match starts at its delimiter, so an empty first cell is found like any other.
+CSV_CELL = f",({_QUOTED}|[^,]*)"
 _UNQUOTE = r'^"((?:[^"]|"")*+)"(.*)$'
 _EDGE_SPACE = r"^\s+|\s+$"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
@@ -32,7 +33,7 @@ def strip_space(c: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """Split one CSV line into its raw cells (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(CSV_CELL), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1)
 
 
 def unquote_cell(cell: Column) -> Column:

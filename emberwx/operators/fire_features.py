@@ -69,7 +69,7 @@ def add_event_time_hhmm(df: DataFrame) -> DataFrame:
         "clean_minute": F.when(ok, minute).cast("int"),
     })
     base_day = utc_date(F.col("base_date"))
-    offset = F.col("clean_hour") * F.lit(3_600_000_000) + F.col("clean_minute") * F.lit(60_000_000)
+    offset = F.col("clean_hour") * F.lit(3_600_000_000) + F.col("clean_minute").cast("long") * F.lit(60_000_000)
     return df.withColumns(_event_parts(base_day, offset))
 
 
