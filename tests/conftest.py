@@ -16,8 +16,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests keep their tables in a fresh folder of their own.
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # Without a shared folder configured, tests keep their tables in one of their own.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
