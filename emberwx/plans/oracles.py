@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from emberwx.plans.reference_sql import BY_QUERY
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Query name to its reference SQL over the feed tables registered as views."""
+    return dict(BY_QUERY)
