@@ -17,18 +17,27 @@ _PLAIN = r'(?:[^",][^,]*)?'
 _CELL = f"(?:{_QUOTED}|{_PLAIN})"
 # A line every cell of which is complete; a line ending inside a quote fails this.
 CSV_LINE = f"^{_CELL}(?:,{_CELL})*$"
+# A complete line whose quoted cells all end at their closing quote. Spark's CSV parser
+# reads such lines exactly as the rules above; other lines take the regular-expression path.
+_SIMPLE_CELL = r'(?:"(?:[^"]|"")*+"|(?:[^",][^,]*)?)'
+CSV_LINE_SIMPLE = f"^{_SIMPLE_CELL}(?:,{_SIMPLE_CELL})*$"
 # Finds each cell in turn in the line with a comma put in front; group 1 is the raw cell.
 # Every match starts at its delimiter, so an empty first cell is found like any other.
 CSV_CELL = f",({_QUOTED}|[^,]*)"
 _UNQUOTE = r'^"((?:[^"]|"")*+)"(.*)$'
-_EDGE_SPACE = r"^\s+|\s+$"
+# A cell that is exactly one quoted value, with nothing after the closing quote.
+_WHOLE_QUOTED = r'^"(?:[^"]|"")*+"$'
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
+# White space trimmed from cells: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space, tabs and carriage returns included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def csv_cells(line: Column) -> Column:
@@ -38,9 +47,14 @@ def csv_cells(line: Column) -> Column:
 
 def unquote_cell(cell: Column) -> Column:
     """The value of a raw cell: a quoted cell loses its quotes and "" becomes "."""
+    plain_quoted = F.substring(cell, F.lit(2), F.length(cell) - 2)
     inner = F.regexp_extract(cell, _UNQUOTE, 1)
     tail = F.regexp_extract(cell, _UNQUOTE, 2)
-    return F.when(cell.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(cell)
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(cell.rlike(_WHOLE_QUOTED), F.replace(plain_quoted, F.lit('""'), F.lit('"')))
+        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail))
+    )
 
 
 def header_name(cell: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from emberwx.feeds import Feed
 from emberwx.functions.text import (
     CSV_LINE,
+    CSV_LINE_SIMPLE,
     MISSING_MARKERS,
     clean_cell,
     csv_cells,
@@ -39,21 +40,59 @@ def header_names(line: Column) -> Column:
     return F.transform(csv_cells(line), header_name)
 
 
-def _bind(feed: Feed, names: Column, line: Column, markers: tuple[str, ...]) -> list[Column]:
-    cells = csv_cells(line)
-    out = []
-    for f in feed.record.fields:
-        if f.name == "ingested_at":
-            continue
-        pos = F.array_position(names, F.lit(f.name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(cells, pos))
-        text = clean_cell(unquote_cell(raw), markers)
-        if isinstance(f.dataType, T.StringType):
-            value = text
+# Spark's CSV parser, set to the rules above: double quotes enclose a cell, "" is a quote,
+# white space is kept (it is trimmed afterwards) and nothing is turned to NULL by it.
+CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
+
+# Widest header parsed by Spark's CSV parser; wider files take the regular-expression path.
+MAX_NATIVE_CELLS = 64
+
+
+def _raw_cells(df: DataFrame, keep: list[str], width: int) -> DataFrame:
+    """Add ``_cells``: the unquoted (not yet trimmed) cells of ``line``.
+
+    Most lines go through Spark's native CSV parser (one call per line, parsed struct
+    materialised once). A line with text after a closing quote, or a file wider than
+    ``width`` cells, is split by regular expressions instead; both give the same cells.
+    """
+    width = max(1, min(width, MAX_NATIVE_CELLS))
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    native = F.col("line").rlike(CSV_LINE_SIMPLE) & (F.size("_names") <= width)
+    staged = df.select(
+        *keep, "_names", "line", native.alias("_native"),
+        F.when(native, F.from_csv(F.col("line"), schema, CSV_OPTIONS)).alias("_parsed"),
+    )
+    fields = F.array(*[F.col("_parsed")[f"c{i}"] for i in range(width)])
+    regex = F.transform(csv_cells(F.col("line")), unquote_cell)
+    return staged.select(*keep, "_names", F.when(F.col("_native"), fields).otherwise(regex).alias("_cells"))
+
+
+def _bind(df: DataFrame, feed: Feed, keep: list[str], markers: tuple[str, ...]) -> DataFrame:
+    """Pick the record's fields from ``_cells`` by the header ``_names``, then type them.
+
+    The first projection picks and cleans each needed cell; the second parses numbers,
+    so each cell text is computed once however many times it is read.
+    """
+    texts = []
+    for f in feed.csv_fields:
+        pos = F.array_position(F.col("_names"), F.lit(f)).cast("int")
+        texts.append(clean_cell(F.when(pos > 0, F.try_element_at(F.col("_cells"), pos)), markers).alias(f))
+    picked = df.select(*keep, *texts)
+    typed = []
+    for f in feed.csv_fields:
+        dtype = feed.record[f].dataType
+        if isinstance(dtype, T.StringType):
+            typed.append(F.col(f))
         else:
-            value = parse_number(text, f.dataType.simpleString())
-        out.append(value.alias(f.name))
-    return out
+            typed.append(parse_number(F.col(f), dtype.simpleString()).alias(f))
+    return picked.select(*keep, *typed, run_clock_epoch_seconds().alias("ingested_at"))
 
 
 def _keep(line: Column) -> Column:
@@ -75,25 +114,11 @@ def records_from_lines(
         .select("file_name", header_names(F.col("line")).alias("_names"))
         .dropDuplicates(["file_name"])
     )
-    data = lines.where((F.col("line_no") > 1) & _keep(F.col("line")))
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    data = lines.where((F.col("line_no") > 1) & _keep(F.col("line"))).select("file_name", "line_no", "line")
     joined = join_small_side(data, headers, ["file_name"])
-    return joined.select(
-        "file_name", "line_no",
-        *_bind(feed, F.col("_names"), F.col("line"), markers),
-        run_clock_epoch_seconds().alias("ingested_at"),
-    )
-
-
-def lines_from_files(files: DataFrame, root: str) -> DataFrame:
-    """Lines of whole-text files (``path, value``): ``file_name`` relative to ``root``.
-
-    Lines split on ``\\n``; a carriage return stays on its line and is trimmed with the
-    cells. ``file_name`` keeps the file's path below ``root``.
-    """
-    return files.select(
-        relative_path(F.col("path"), root).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    cells = _raw_cells(joined, ["file_name", "line_no"], width)
+    return _bind(cells, feed, ["file_name", "line_no"], markers)
 
 
 def records_from_files(files: DataFrame, feed: Feed, root: str, markers: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
@@ -103,12 +128,11 @@ def records_from_files(files: DataFrame, feed: Feed, root: str, markers: tuple[s
         F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
         header_names(F.substring_index(F.col("value"), "\n", 1)).alias("_names"),
     )
-    data = exploded.where((F.col("_pos") > 0) & _keep(F.col("line")))
-    return data.select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"),
-        *_bind(feed, F.col("_names"), F.col("line"), markers),
-        run_clock_epoch_seconds().alias("ingested_at"),
+    data = exploded.where((F.col("_pos") > 0) & _keep(F.col("line"))).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "_names", "line",
     )
+    cells = _raw_cells(data, ["file_name", "line_no"], MAX_NATIVE_CELLS)
+    return _bind(cells, feed, ["file_name", "line_no"], markers)
 
 
 def relative_path(uri: Column, root: str) -> Column:
