@@ -229,6 +229,16 @@ def fire_publish_capped(spark: SparkSession, sf_dir: str, cap: int = PUBLISH_CAP
     return kept
 
 
+def weather_publish_capped(spark: SparkSession, sf_dir: str, cap: int = PUBLISH_CAP) -> DataFrame:
+    """Publish at most the first ``cap`` daily-summary CSV records (by file, then line)."""
+    layout = new_layout(spark, "weather_publish_capped")
+    kept = weather_csv_read(spark, sf_dir).orderBy("file_name", "line_no").limit(cap)
+    overwrite_table(kept, layout.table("weather_capped"), layout.fmt)
+    kept = read_table(spark, layout.table("weather_capped"), layout.fmt)
+    _publish_records(spark, WEATHER, kept, layout)
+    return kept
+
+
 def _end_to_end(spark, sf_dir, feed, records):
     layout = new_layout(spark, f"{feed.name}_end_to_end")
     topic = Topic(feed.topic, path=layout.topic(feed))
