@@ -1,4 +1,7 @@
-"""Small builders for test inputs."""
+"""Small builders for test inputs.
+
+All detections, observations and messages built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from emberwx.sources.csvfiles import records_from_files, records_from_lines
 LINES = "file_name string, line_no int, line string"
 
 
-def _reference(lines, feed):
+def _python_csv_records(lines, feed):
     """Brute force with Python's csv module, one line at a time."""
     files = {}
     for f, n, line in lines:
@@ -50,6 +50,7 @@ def _approx(a, b):
     return a == b
 
 
+# Made-up landed lines with deliberately broken quoting, padding and markers.
 ODD_FIRE = [
     ("a.csv", 1, ' "latitude" ,longitude,frp,acq_date,confidence,daynight,brightness,extra\r'),
     ("a.csv", 2, "1.5,2.5,9999.9,2024-01-01,h,N,300,x\r"),
@@ -68,7 +69,7 @@ ODD_FIRE = [
 def test_odd_lines_match_python_csv(spark):
     df = spark.createDataFrame(ODD_FIRE, LINES)
     got = {(r.file_name, r.line_no): r for r in records_from_lines(df, FIRE).collect()}
-    want = _reference(ODD_FIRE, FIRE)
+    want = _python_csv_records(ODD_FIRE, FIRE)
     assert set(got) == {(f, n) for f, n, _ in want}
     for f, n, row in want:
         for k, v in row.items():
@@ -84,7 +85,7 @@ def test_landed_tables_match_python_csv(spark, sf_small, data_dir, feed, table):
         lines_df = spark.read.parquet(f"{folder}/{table}.parquet")
         lines = [(r.file_name, r.line_no, r.line) for r in lines_df.collect()]
         got = {(r.file_name, r.line_no): r for r in records_from_lines(lines_df, feed).collect()}
-        want = _reference(lines, feed)
+        want = _python_csv_records(lines, feed)
         assert len(got) == len(want)
         for f, n, row in want:
             for k, v in row.items():

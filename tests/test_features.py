@@ -12,7 +12,7 @@ def _fire_rows(spark, values):
     return parse_fire(envelope(spark, values))
 
 
-def test_event_time_reference_hours(spark):
+def test_event_time_takes_the_hour_mod_24(spark):
     df = _fire_rows(spark, [fire(acq_time=1342.0), fire(acq_time=24.0), fire(acq_time=None),
                             fire(acq_time="13:42"), fire(acq_time=-25.5)])
     rows = df.transform(ff.add_event_time).orderBy("kafka_timestamp").collect()

@@ -9,6 +9,7 @@ from tests.helpers import envelope, fire, weather
 
 
 def test_decode_keeps_every_message_and_reads_json_rules(spark):
+    # Made-up messages, some deliberately truncated or mistyped.
     values = [
         fire(satellite=1.0, acq_time=1342.0),
         '{"Latitude": 3.5, "longitude": 1.0, "acq_date": "2024-01-07"}',
@@ -28,6 +29,7 @@ def test_decode_keeps_every_message_and_reads_json_rules(spark):
 
 
 def test_fire_parse_validates_and_types(spark):
+    # Made-up detections with deliberately broken dates, coordinates and JSON.
     values = [
         fire(),
         fire(acq_date="2020-02-30"),
@@ -68,6 +70,7 @@ def test_weather_parse_keeps_junk_dates(spark):
 
 
 def test_rejects_reasons(spark):
+    # Made-up messages, each broken in one way.
     values = [
         fire(),
         "{oops",
@@ -108,5 +111,5 @@ def test_topic_text_is_lossless_for_valid_utf8(spark, sf_small):
     back = txt.select(F.col("value_text").cast("binary").alias("value"), "partition", "offset")
     diff = msgs.select("value", "partition", "offset").exceptAll(back)
     assert diff.count() == 0
-    bad = envelope(spark, [b"\xff\xfeok"])
+    bad = envelope(spark, [b"\xff\xfeok"])  # made-up invalid UTF-8
     assert P.topic_text(bad).first().value_text == "��ok"
