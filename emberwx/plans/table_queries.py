@@ -9,6 +9,8 @@ tables keep them in a fresh folder below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from emberwx.operators import parse as P
 from emberwx.operators import series as S
 from emberwx.operators import weather_features as wf
 from emberwx.operators.model import assign_split, feature_vectors, labelled, rmse, season_index as _season_index
-from emberwx.functions.timecols import utc_date
 from emberwx.plans import jobs
 from emberwx.plans.layout import Layout, new_layout
 from emberwx.sources.csvfiles import records_from_lines
@@ -335,7 +336,10 @@ def fire_silver_date_range(
 def read_fire_dates(spark: SparkSession, layout: Layout, first: str, last: str) -> DataFrame:
     """Rows of the fire silver table with ``first <= acq_date <= last`` (partition-pruned)."""
     rows = read_table(spark, layout.silver(FIRE), layout.fmt).where(date_partition_filter(first, last))
-    in_range = utc_date(F.col("acq_date")).between(F.to_date(F.lit(first)), F.to_date(F.lit(last)))
+    # Instant literals (midnight UTC) keep the exact filter pushable to the Parquet reader.
+    start = dt.datetime.fromisoformat(first).replace(tzinfo=dt.timezone.utc)
+    end = dt.datetime.fromisoformat(last).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    in_range = (F.col("acq_date") >= F.lit(start)) & (F.col("acq_date") < F.lit(end))
     return rows.where(in_range).select(*FIRE.silver_columns)
 
 
