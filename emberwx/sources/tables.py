@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,12 +40,37 @@ def for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFra
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+@contextmanager
+def _write_settings(spark: SparkSession, partition_by: Sequence[str]):
+    """Settings for one partitioned write, restored afterwards.
+
+    The rebalance already sends all rows of an output partition to one task (or, when
+    oversized, splits them), so merging shuffle partitions cannot lower the file count;
+    it only lowers the number of tasks that write. Partition merging is therefore off
+    while the write runs; skew splitting stays on.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    if not partition_by:
+        yield
+        return
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``; a second run replaces the first."""
     writer = for_partitioned_write(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    with _write_settings(df.sparkSession, partition_by):
+        writer.save(path)
 
 
 def append_table(
@@ -64,7 +90,8 @@ def append_table(
         writer = writer.option("mergeSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    with _write_settings(df.sparkSession, partition_by):
+        writer.save(path)
 
 
 def _missing(e: AnalysisException) -> bool:

@@ -37,6 +37,13 @@ class Topic:
         return self.bootstrap_servers is not None
 
 
+def _min_partitions(spark: SparkSession) -> str:
+    # A log partition can hold a large share of all messages (a keyed hot day); asking
+    # for at least as many Spark partitions as the cluster has cores splits such a log
+    # partition's offset range over several tasks.
+    return str(spark.sparkContext.defaultParallelism)
+
+
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Every message present, earliest to latest offset of every partition, as a batch."""
     if topic.is_broker:
@@ -46,6 +53,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
+            .option("minPartitions", _min_partitions(spark))
             .options(**topic.options)
             .load()
         )
@@ -71,6 +79,7 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "false")
+            .option("minPartitions", _min_partitions(spark))
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
