@@ -29,6 +29,8 @@ _UNQUOTE = r'^"((?:[^"]|"")*+)"(.*)$'
 _WHOLE_QUOTED = r'^"(?:[^"]|"")*+"$'
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# The same number with white space allowed around it.
+PADDED_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 # White space trimmed from cells: space, tab, line feed, vertical tab, form feed, carriage return.

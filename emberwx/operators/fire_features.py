@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberwx.functions.text import PADDED_NUMBER
 from emberwx.functions.timecols import MICROS_PER_DAY, utc_date
 
 # Confidence vocabularies: the word scale of the feature stage, the letter scale of training.
@@ -22,8 +23,8 @@ FRP_THRESHOLD = 50.0  # megawatts
 
 
 def _number(text: Column) -> Column:
-    h = text.try_cast("double")
-    return F.when(~F.isnan(h) & (F.abs(h) < F.lit(float("inf"))), h)
+    """A decimal number in the text (white space around it allowed), else NULL."""
+    return F.when(text.rlike(PADDED_NUMBER), text.try_cast("double"))
 
 
 def _event_parts(base_day: Column, offset_micros: Column) -> dict[str, Column]:

@@ -135,7 +135,10 @@ SELECT "partition", "offset", reason, value_text FROM (
 """
 
 # Fire feature columns over the validated detections (alias p).
-_H = "(CASE WHEN NOT isnan(TRY_CAST(acq_time AS DOUBLE)) AND NOT isinf(TRY_CAST(acq_time AS DOUBLE)) THEN TRY_CAST(acq_time AS DOUBLE) END)"
+_H = (
+    "(CASE WHEN regexp_full_match(acq_time, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+    "THEN TRY_CAST(trim(acq_time) AS DOUBLE) END)"
+)
 _CLEAN_HOUR = f"CAST(floor({_H} - 24 * trunc({_H} / 24)) AS BIGINT)"
 _EVENT_TS = f"acq_date + {_CLEAN_HOUR} * INTERVAL 1 HOUR"
 _EVENT_TIME = [
