@@ -10,6 +10,7 @@ tables keep them in a fresh folder below the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,12 @@ from emberwx.sources.tables import (
     read_table,
 )
 from emberwx.sources.topic import Topic, publish, read_topic
-from emberwx.streaming.silver import AVAILABLE_NOW, await_all, silver_rows, start_silver_stream
+from emberwx.streaming.silver import AVAILABLE_NOW, await_all, await_any, silver_rows, start_silver_stream
 
 PUBLISH_CAP = 10_000
 
+log = logging.getLogger(__name__)
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -292,6 +295,8 @@ def climate_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         for feed in (FIRE, WEATHER)
     ]
+    first = await_any(queries)
+    log.info("%s ended; waiting for the other feed to drain", first.name)
     await_all(queries)
     counts = [
         read_table(spark, layout.silver(feed), layout.fmt)
