@@ -67,7 +67,10 @@ def header_name(cell: Column) -> Column:
 def clean_cell(value: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     """Trimmed cell text, NULL when empty or a missing-value marker."""
     t = strip_space(value)
-    return F.when(~t.isin(*markers) & (t != ""), t)
+    keep = t != ""
+    if markers:
+        keep = keep & ~t.isin(*markers)
+    return F.when(keep, t)
 
 
 def parse_number(text: Column, to: str = "float") -> Column:

@@ -118,12 +118,22 @@ def add_geo_buckets(df: DataFrame, rounding: str = "truncate") -> DataFrame:
     })
 
 
-def add_fire_features(df: DataFrame) -> DataFrame:
-    """All 13 fire features in silver order: event time, night, intensity, confidence, cell."""
+def add_fire_features(
+    df: DataFrame,
+    time_encoding: str = "mod24",
+    confidence: Mapping[str, int] = CONFIDENCE_WORDS,
+    rounding: str = "truncate",
+) -> DataFrame:
+    """All fire features in silver order: event time, night, intensity, confidence, cell.
+
+    ``time_encoding="hhmm"`` reads ``acq_time`` as hours and minutes and adds
+    ``clean_minute``; the default keeps the feed's ``acq_time mod 24`` hour.
+    """
+    event_time = add_event_time_hhmm if time_encoding == "hhmm" else add_event_time
     return (
-        df.transform(add_event_time)
+        df.transform(event_time)
         .transform(add_night_flag)
         .transform(add_intensity)
-        .transform(add_confidence)
-        .transform(add_geo_buckets)
+        .transform(add_confidence, confidence)
+        .transform(add_geo_buckets, rounding)
     )

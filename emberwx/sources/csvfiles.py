@@ -15,6 +15,8 @@ source, which keep their header in the same row and so need no join.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +76,16 @@ def _raw_cells(df: DataFrame, keep: list[str], width: int) -> DataFrame:
     return staged.select(*keep, "_names", F.when(F.col("_native"), fields).otherwise(regex).alias("_cells"))
 
 
-def _bind(df: DataFrame, feed: Feed, keep: list[str], markers: tuple[str, ...]) -> DataFrame:
+Markers = tuple[str, ...] | Mapping[str, tuple[str, ...]]
+
+
+def _markers_for(markers: Markers, field: str) -> tuple[str, ...]:
+    if isinstance(markers, Mapping):
+        return tuple(markers.get(field, MISSING_MARKERS))
+    return tuple(markers)
+
+
+def _bind(df: DataFrame, feed: Feed, keep: list[str], markers: Markers) -> DataFrame:
     """Pick the record's fields from ``_cells`` by the header ``_names``, then type them.
 
     The first projection picks and cleans each needed cell; the second parses numbers,
@@ -83,7 +94,8 @@ def _bind(df: DataFrame, feed: Feed, keep: list[str], markers: tuple[str, ...])
     texts = []
     for f in feed.csv_fields:
         pos = F.array_position(F.col("_names"), F.lit(f)).cast("int")
-        texts.append(clean_cell(F.when(pos > 0, F.try_element_at(F.col("_cells"), pos)), markers).alias(f))
+        cell = F.when(pos > 0, F.try_element_at(F.col("_cells"), pos))
+        texts.append(clean_cell(cell, _markers_for(markers, f)).alias(f))
     picked = df.select(*keep, *texts)
     typed = []
     for f in feed.csv_fields:
@@ -102,12 +114,13 @@ def _keep(line: Column) -> Column:
 def records_from_lines(
     lines: DataFrame,
     feed: Feed,
-    markers: tuple[str, ...] = MISSING_MARKERS,
+    markers: Markers = MISSING_MARKERS,
 ) -> DataFrame:
     """Typed records from a table of lines ``file_name, line_no, line`` (line 1 is the header).
 
     Output: ``file_name, line_no``, the record fields, and ``ingested_at``, the run's clock
-    in epoch seconds (one value for the whole run).
+    in epoch seconds (one value for the whole run). ``markers`` is one set of
+    missing-value texts for every column, or a mapping from field name to its own set.
     """
     headers = (
         lines.where(F.col("line_no") == 1)
@@ -121,7 +134,7 @@ def records_from_lines(
     return _bind(cells, feed, ["file_name", "line_no"], markers)
 
 
-def records_from_files(files: DataFrame, feed: Feed, root: str, markers: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
+def records_from_files(files: DataFrame, feed: Feed, root: str, markers: Markers = MISSING_MARKERS) -> DataFrame:
     """Typed records from whole files (``path, value``); the header is the file's first line."""
     exploded = files.select(
         relative_path(F.col("path"), root).alias("file_name"),

@@ -105,3 +105,11 @@ def test_whole_files_give_the_same_records_as_lines(spark):
 def test_run_clock_is_one_value_per_run(spark, sf_small):
     df = records_from_lines(spark.read.parquet(f"{sf_small}/fire_csv_lines.parquet"), FIRE)
     assert df.select("ingested_at").distinct().count() == 1
+
+
+def test_per_column_markers(spark):
+    # Made-up lines: a real radiative power of 99.99 is kept when only its own markers apply.
+    lines = [("c.csv", 1, "latitude,longitude,frp"), ("c.csv", 2, "1.0,999,99.99")]
+    df = spark.createDataFrame(lines, LINES)
+    row = records_from_lines(df, FIRE, markers={"frp": ("9999.9",)}).first()
+    assert row.frp == pytest.approx(99.99) and row.longitude is None

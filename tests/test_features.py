@@ -86,3 +86,9 @@ def test_feature_plans_stay_in_the_jvm_without_shuffles(spark, sf_small):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_full_feature_set_with_hhmm_time(spark):
+    df = _fire_rows(spark, [fire(acq_time=1342.0)])
+    r = df.transform(ff.add_fire_features, "hhmm").first()
+    assert (r.clean_hour, r.clean_minute, r.event_hour) == (13, 42, 13)

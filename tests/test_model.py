@@ -72,3 +72,14 @@ def test_training_laws_and_reload(spark, sf_small, feed):
     scored = jobs.score_saved_model(spark, feed, layout)
     assert scored.count() == jobs.read_silver(spark, layout, feed).count()
     preds.unpersist()
+
+
+def test_missing_input_policies(spark):
+    rows = [(float(i), float(i) if i % 3 else None, 1.0) for i in range(60)]
+    df = spark.createDataFrame(rows, "label double, a double, b double")
+    imputed = M.fit_forest(df, ["a", "b"], num_trees=3).transform(df)
+    assert imputed.count() == 60
+    skipped = M.fit_forest(df, ["a", "b"], num_trees=3, missing="skip").transform(df)
+    assert skipped.count() == 40
+    with pytest.raises(Exception):
+        M.fit_forest(df, ["a", "b"], num_trees=3, missing="error")
