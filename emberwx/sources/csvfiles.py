@@ -15,7 +15,10 @@ source, which keep their header in the same row and so need no join.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,10 +130,11 @@ def records_from_lines(
         .select("file_name", header_names(F.col("line")).alias("_names"))
         .dropDuplicates(["file_name"])
     )
-    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    # One small job over the header rows: how many files, and the widest header.
+    files, width = headers.agg(F.count(F.lit(1)), F.max(F.size("_names"))).first()
     data = lines.where((F.col("line_no") > 1) & _keep(F.col("line"))).select("file_name", "line_no", "line")
-    joined = join_small_side(data, headers, ["file_name"])
-    cells = _raw_cells(joined, ["file_name", "line_no"], width)
+    joined = join_small_side(data, headers, ["file_name"], known_rows=files)
+    cells = _raw_cells(joined, ["file_name", "line_no"], width or 1)
     return _bind(cells, feed, ["file_name", "line_no"], markers)
 
 
@@ -157,9 +161,6 @@ def relative_path(uri: Column, root: str) -> Column:
 
 
 def _path_part(root: str) -> str:
-    import re
-    from urllib.parse import unquote
-    import os
     if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root):
         return unquote(re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root))
     return os.path.abspath(root)

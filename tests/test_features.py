@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from emberwx.operators import fire_features as ff
 from emberwx.operators import weather_features as wf

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from emberwx.feeds import FIRE, WEATHER
