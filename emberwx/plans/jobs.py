@@ -77,6 +77,15 @@ def landed_to_gold(spark: SparkSession, feed: Feed, records: DataFrame, topic: T
     return rebuild_gold(spark, feed, layout)
 
 
+def first_records(records: DataFrame, cap: int, order: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """At most the first ``cap`` records by ``order``: a feed's per-poll publishing cap.
+
+    Planned as a distributed top-k: each task keeps its own first ``cap`` rows and one
+    task merges them, holding at most ``cap`` rows at a time.
+    """
+    return records.orderBy(*order).limit(cap)
+
+
 @dataclass
 class TrainingResult:
     model: PipelineModel

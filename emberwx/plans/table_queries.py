@@ -10,7 +10,6 @@ tables keep them in a fresh folder below the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +31,10 @@ from emberwx.sources.tables import (
     read_table,
 )
 from emberwx.sources.topic import Topic, publish, read_topic
-from emberwx.streaming.silver import AVAILABLE_NOW, await_all, await_any, silver_rows, start_silver_stream
+from emberwx.streaming.silver import AVAILABLE_NOW, await_all, run_feeds, silver_rows, start_silver_stream
 
 PUBLISH_CAP = 10_000
 
-log = logging.getLogger(__name__)
-
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -226,7 +223,7 @@ def weather_csv_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fire_publish_capped(spark: SparkSession, sf_dir: str, cap: int = PUBLISH_CAP) -> DataFrame:
     """Publish at most the first ``cap`` fire CSV records (by file, then line) of a run."""
     layout = new_layout(spark, "fire_publish_capped")
-    kept = fire_csv_read(spark, sf_dir).orderBy("file_name", "line_no").limit(cap)
+    kept = jobs.first_records(fire_csv_read(spark, sf_dir), cap)
     overwrite_table(kept, layout.table("fire_capped"), layout.fmt)
     kept = read_table(spark, layout.table("fire_capped"), layout.fmt)
     _publish_records(spark, FIRE, kept, layout)
@@ -236,7 +233,7 @@ def fire_publish_capped(spark: SparkSession, sf_dir: str, cap: int = PUBLISH_CAP
 def weather_publish_capped(spark: SparkSession, sf_dir: str, cap: int = PUBLISH_CAP) -> DataFrame:
     """Publish at most the first ``cap`` daily-summary CSV records (by file, then line)."""
     layout = new_layout(spark, "weather_publish_capped")
-    kept = weather_csv_read(spark, sf_dir).orderBy("file_name", "line_no").limit(cap)
+    kept = jobs.first_records(weather_csv_read(spark, sf_dir), cap)
     overwrite_table(kept, layout.table("weather_capped"), layout.fmt)
     kept = read_table(spark, layout.table("weather_capped"), layout.fmt)
     _publish_records(spark, WEATHER, kept, layout)
@@ -287,17 +284,8 @@ def weather_stream_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 def climate_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run both feeds' streams side by side; report the rows each wrote to its table."""
     layout = new_layout(spark, "climate_streams")
-    queries = [
-        start_silver_stream(
-            spark, feed, snapshot_topic(sf_dir, feed), layout.silver(feed),
-            layout.checkpoint(f"{feed.name}_silver"), layout.fmt, trigger=AVAILABLE_NOW,
-            query_name=f"{feed.name}_silver_{layout.root.rsplit('-', 1)[-1]}",
-        )
-        for feed in (FIRE, WEATHER)
-    ]
-    first = await_any(queries)
-    log.info("%s ended; waiting for the other feed to drain", first.name)
-    await_all(queries)
+    topics = {feed: snapshot_topic(sf_dir, feed) for feed in (FIRE, WEATHER)}
+    run_feeds(spark, topics, layout.silver, layout.checkpoint, layout.fmt, trigger=AVAILABLE_NOW)
     counts = [
         read_table(spark, layout.silver(feed), layout.fmt)
         .agg(F.count(F.lit(1)).alias("rows_written"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -107,3 +107,36 @@ def await_any(
         for q in queries:
             report(f"{q.name or q.id}: {q.status.get('message')}")
         queries[0].awaitTermination(poll_seconds)
+
+
+def run_feeds(
+    spark: SparkSession,
+    topics: Mapping[Feed, Topic],
+    silver_path: Callable[[Feed], str],
+    checkpoint: Callable[[str], str],
+    fmt: str = "parquet",
+    trigger: dict | None = None,
+    report: Callable[[str], None] = log.info,
+) -> dict[str, StreamingQuery]:
+    """Run several feeds' silver streams side by side in one session.
+
+    Each stream has its own checkpoint and table. Statuses are reported while they run;
+    the call returns when either stream ends, after a finite (``availableNow``) run has
+    let the other one finish too. A failed stream raises its error.
+    """
+    queries = {
+        feed.name: start_silver_stream(
+            spark, feed, topic, silver_path(feed), checkpoint(f"{feed.name}_silver"), fmt,
+            trigger=trigger,
+        )
+        for feed, topic in topics.items()
+    }
+    first = await_any(list(queries.values()), report=report)
+    report(f"{first.id} ended")
+    if trigger and trigger.get("availableNow"):
+        await_all(list(queries.values()), report=report)
+    else:
+        for q in queries.values():
+            if q.isActive:
+                q.stop()
+    return queries
