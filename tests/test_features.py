@@ -91,3 +91,22 @@ def test_full_feature_set_with_hhmm_time(spark):
     df = _fire_rows(spark, [fire(acq_time=1342.0)])
     r = df.transform(ff.add_fire_features, "hhmm").first()
     assert (r.clean_hour, r.clean_minute, r.event_hour) == (13, 42, 13)
+
+
+def test_results_do_not_depend_on_ansi_mode_or_partitioning(spark, sf_small):
+    from emberwx.plans.table_queries import _messages
+    from emberwx.feeds import FIRE, WEATHER
+    from emberwx.streaming.silver import silver_rows
+
+    for feed in (FIRE, WEATHER):
+        msgs = _messages(spark, sf_small, feed)
+        base = silver_rows(msgs, feed).collect()
+        spread = silver_rows(msgs.repartition(5), feed).collect()
+        before = spark.conf.get("spark.sql.ansi.enabled")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        try:
+            lenient = silver_rows(msgs, feed).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", before)
+        key = lambda r: tuple(str(v) for v in r)
+        assert sorted(base, key=key) == sorted(spread, key=key) == sorted(lenient, key=key)
