@@ -23,11 +23,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour(ts: Column) -> Column:
-    """The UTC hour of day (0-23) of an instant."""
-    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
-
-
 def midnight_utc(d: Column) -> Column:
     """The instant of midnight UTC that starts date ``d``."""
     return F.timestamp_micros(F.unix_date(d).cast("long") * F.lit(MICROS_PER_DAY))

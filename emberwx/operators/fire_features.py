@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwx.functions.text import PADDED_NUMBER
-from emberwx.functions.timecols import MICROS_PER_DAY, utc_date
+from emberwx.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 
 # Confidence vocabularies: the word scale of the feature stage, the letter scale of training.
 CONFIDENCE_WORDS = {"low": 0, "nominal": 1, "high": 2}
@@ -34,7 +34,7 @@ def _event_parts(base_day: Column, offset_micros: Column) -> dict[str, Column]:
     day = utc_date(ts)
     return {
         "event_timestamp": ts,
-        "event_hour": F.pmod(F.floor(micros / F.lit(3_600_000_000)), F.lit(24)).cast("int"),
+        "event_hour": F.pmod(F.floor(micros / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int"),
         "event_month": F.month(day),
         "event_day_of_week": F.dayofweek(day),
     }
@@ -50,7 +50,7 @@ def add_event_time(df: DataFrame) -> DataFrame:
     clean_hour = F.floor(h % F.lit(24.0))
     df = df.withColumns({"base_date": F.col("acq_date"), "clean_hour": clean_hour})
     base_day = utc_date(F.col("base_date"))
-    parts = _event_parts(base_day, F.col("clean_hour") * F.lit(3_600_000_000))
+    parts = _event_parts(base_day, F.col("clean_hour") * F.lit(MICROS_PER_HOUR))
     return df.withColumns(parts)
 
 
@@ -70,7 +70,7 @@ def add_event_time_hhmm(df: DataFrame) -> DataFrame:
         "clean_minute": F.when(ok, minute).cast("int"),
     })
     base_day = utc_date(F.col("base_date"))
-    offset = F.col("clean_hour") * F.lit(3_600_000_000) + F.col("clean_minute").cast("long") * F.lit(60_000_000)
+    offset = F.col("clean_hour") * F.lit(MICROS_PER_HOUR) + F.col("clean_minute").cast("long") * F.lit(60_000_000)
     return df.withColumns(_event_parts(base_day, offset))
 
 

@@ -113,3 +113,14 @@ def test_per_column_markers(spark):
     df = spark.createDataFrame(lines, LINES)
     row = records_from_lines(df, FIRE, markers={"frp": ("9999.9",)}).first()
     assert row.frp == pytest.approx(99.99) and row.longitude is None
+
+
+def test_batch_read_of_landed_files(spark, tmp_path):
+    from emberwx.sources.csvfiles import read_landed_files
+
+    root = tmp_path / "land"
+    (root / "landing" / "fires").mkdir(parents=True)
+    # Made-up landed file.
+    (root / "landing" / "fires" / "a b.csv").write_text("latitude,longitude\r\n1.5,2.5\r\n")
+    rows = records_from_files(read_landed_files(spark, str(root)), FIRE, str(root)).collect()
+    assert [(r.file_name, r.line_no, r.latitude) for r in rows] == [("landing/fires/a b.csv", 2, 1.5)]

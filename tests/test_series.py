@@ -93,3 +93,12 @@ def test_series_results_depend_only_on_each_station(spark):
     alone = S.add_series(spark.createDataFrame(rows, SCHEMA))
     mixed = S.add_series(spark.createDataFrame(rows + other, SCHEMA)).where(F.col("STATION") == "A")
     assert alone.exceptAll(mixed).count() == 0
+
+
+def test_single_window_plan_agrees(spark):
+    base = dt.datetime(2024, 1, 1)
+    rows = [("A", base + dt.timedelta(days=i // 2), base, base, float(i % 13), float(i % 5), i) for i in range(120)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    a = S.add_series(df, 3)
+    b = S.add_series_single_window(df)
+    assert a.exceptAll(b.select(*a.columns)).count() == 0
