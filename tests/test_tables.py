@@ -52,3 +52,12 @@ def test_fallback_reads_gold_only_when_silver_is_missing(spark, built, tmp_path)
     (bad / "part-0.parquet").write_text("this is not parquet")
     with pytest.raises(Exception):
         read_first_existing(spark, [str(bad), built.gold(FIRE)]).count()
+
+
+def test_command_line_runs_a_query(spark, sf_small, tmp_path):
+    from emberwx.__main__ import main, query_names
+
+    assert "fire_features" in query_names() and "stream_silver" not in query_names()
+    out = tmp_path / "out"
+    assert main(["run", "fire_parse", sf_small, "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == q.fire_parse(spark, sf_small).count()
