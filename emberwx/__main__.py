@@ -3,11 +3,11 @@
     python -m emberwx list
     python -m emberwx run QUERY TABLES_DIR [--out PATH] [--format parquet] [--show N]
     python -m emberwx stream fire weather --silver-root PATH --checkpoint-root PATH
-        (--topic-dir DIR | --bootstrap-servers HOST:PORT) [--format parquet]
+        (--topic-dir DIR | --bootstrap-servers HOST:PORT) [--format parquet] [--once]
 
 ``run`` writes the query's result to ``--out`` (replacing it) or shows its first rows.
 ``stream`` starts one silver stream per named feed with the feed's trigger pacing and
-returns when any of them ends.
+returns when any of them ends; with ``--once`` each drains the messages present and stops.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from emberwx.feeds import FIRE, WEATHER
 from emberwx.plans import table_queries
 from emberwx.sources.tables import overwrite_table
 from emberwx.sources.topic import Topic
-from emberwx.streaming.silver import run_feeds
+from emberwx.streaming.silver import AVAILABLE_NOW, run_feeds
 
 FEEDS = {"fire": FIRE, "weather": WEATHER}
 
@@ -59,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     src.add_argument("--topic-dir", help="folder holding one topic folder per feed name")
     src.add_argument("--bootstrap-servers")
     stream.add_argument("--format", default="parquet")
+    stream.add_argument(
+        "--once", action="store_true",
+        help="process the messages present (in trigger-sized batches) and stop",
+    )
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -87,6 +91,7 @@ def main(argv: list[str] | None = None) -> int:
         silver_path=lambda f: f"{args.silver_root.rstrip('/')}/{f.name}",
         checkpoint=lambda n: f"{args.checkpoint_root.rstrip('/')}/{n}",
         fmt=args.format,
+        trigger=AVAILABLE_NOW if args.once else None,
     )
     return 0
 

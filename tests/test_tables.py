@@ -61,3 +61,18 @@ def test_command_line_runs_a_query(spark, sf_small, tmp_path):
     out = tmp_path / "out"
     assert main(["run", "fire_parse", sf_small, "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == q.fire_parse(spark, sf_small).count()
+
+
+def test_command_line_drains_topic_folders_once(spark, sf_small, tmp_path):
+    from emberwx.__main__ import main
+
+    topics = tmp_path / "topics"
+    for feed in (FIRE, WEATHER):
+        # The test copies the message tables into one topic folder per feed.
+        spark.read.parquet(f"{sf_small}/{feed.name}_messages.parquet").write.parquet(str(topics / feed.name))
+    args = ["stream", "fire", "weather", "--topic-dir", str(topics), "--once",
+            "--silver-root", str(tmp_path / "silver"), "--checkpoint-root", str(tmp_path / "chk")]
+    assert main(args) == 0
+    for feed in (FIRE, WEATHER):
+        got = spark.read.parquet(str(tmp_path / "silver" / feed.name)).count()
+        assert got == q._parsed(spark, sf_small, feed).count()
