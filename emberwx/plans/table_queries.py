@@ -118,30 +118,37 @@ def weather_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Fire features ----------------------------------------------------------------------
 
 def fire_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Event hour (acq_time mod 24), timestamp, month and weekday of each detection."""
     return _parsed(spark, sf_dir, FIRE).transform(ff.add_event_time)
 
 
 def fire_event_time_hhmm(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Event time reading acq_time as hours and minutes (HHMM)."""
     return _parsed(spark, sf_dir, FIRE).transform(ff.add_event_time_hhmm)
 
 
 def fire_night_flag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flag detections made at night (daynight exactly 'N')."""
     return _parsed(spark, sf_dir, FIRE).transform(ff.add_night_flag)
 
 
 def fire_intensity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Intensity score and inclusive high-brightness and high-power flags."""
     return _parsed(spark, sf_dir, FIRE).transform(ff.add_intensity)
 
 
 def fire_confidence_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Confidence words low/nominal/high as 0/1/2, else -1."""
     return _parsed(spark, sf_dir, FIRE).transform(ff.add_confidence)
 
 
 def fire_confidence_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Confidence letters l/n/h as 0/1/2, else -1 (the training scale)."""
     return _parsed(spark, sf_dir, FIRE).transform(ff.add_confidence_letters)
 
 
 def fire_geo_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One-degree grid cell of each detection, truncated toward zero."""
     return _parsed(spark, sf_dir, FIRE).transform(ff.add_geo_buckets)
 
 
@@ -153,18 +160,22 @@ def fire_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Weather features -------------------------------------------------------------------
 
 def weather_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Day, weekday, ISO week and quarter of each observation's date."""
     return _parsed(spark, sf_dir, WEATHER).transform(wf.add_calendar)
 
 
 def weather_season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Meteorological season of each observation by month."""
     return _parsed(spark, sf_dir, WEATHER).transform(wf.add_season)
 
 
 def weather_derived(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Temperature range, pressure difference and gust-to-wind ratio."""
     return _parsed(spark, sf_dir, WEATHER).transform(wf.add_derived)
 
 
 def weather_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Heat, heavy-rain and high-wind flags of each observation."""
     return _parsed(spark, sf_dir, WEATHER).transform(wf.add_extremes)
 
 
@@ -174,14 +185,17 @@ def weather_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weather_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each station's lagged temperature and precipitation values."""
     return S.add_lags(_silver_rows(spark, sf_dir, WEATHER))
 
 
 def weather_rolling_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each station's rolling mean temperature over 8 rows."""
     return S.add_rolling_mean(_silver_rows(spark, sf_dir, WEATHER))
 
 
 def weather_rolling_stddev(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each station's rolling sample deviation of temperature over 8 rows."""
     return S.add_rolling_stddev(_silver_rows(spark, sf_dir, WEATHER))
 
 
