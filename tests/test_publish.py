@@ -57,3 +57,14 @@ def test_end_to_end_keeps_valid_csv_rows(spark, sf_small):
 def test_both_streams_report_their_own_rows(spark, sf_small):
     got = {r.feed: r.rows_written for r in q.climate_streams(spark, sf_small).collect()}
     assert got == {"fire": q.fire_parse(spark, sf_small).count(), "weather": q.weather_parse(spark, sf_small).count()}
+
+
+def test_weather_end_to_end_keeps_text_fields(spark, sf_small):
+    gold = q.weather_end_to_end_batch(spark, sf_small)
+    records = q.weather_csv_read(spark, sf_small).where(F.col("STATION").isNotNull())
+    assert gold.count() == records.count()
+    assert gold.columns == list(WEATHER.silver_columns)
+    want = records.select("STATION", "DATE", "FRSHTT")
+    got = gold.select("STATION", "DATE", "FRSHTT")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert gold.where(F.col("FRSHTT").startswith("0")).count() > 0

@@ -76,3 +76,14 @@ def test_command_line_drains_topic_folders_once(spark, sf_small, tmp_path):
     for feed in (FIRE, WEATHER):
         got = spark.read.parquet(str(tmp_path / "silver" / feed.name)).count()
         assert got == q._parsed(spark, sf_small, feed).count()
+
+
+def test_month_range_reads_only_its_months(spark, built):
+    from emberwx.sources.tables import month_partition_filter
+
+    rows = jobs.read_silver(spark, built, WEATHER).where(month_partition_filter((2024, 6), (2024, 8)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "year" in plan
+    months = {(r.year, r.month) for r in rows.select("year", "month").distinct().collect()}
+    assert months <= {(2024, 6), (2024, 7), (2024, 8)}
+    assert rows.where(F.col("DATE_TS").isNull()).count() == 0
