@@ -60,11 +60,16 @@ def rebuild_gold(spark: SparkSession, feed: Feed, layout: Layout, with_series: b
     return read_table(spark, layout.gold(feed), layout.fmt)
 
 
-def to_messages(records: DataFrame, feed: Feed) -> DataFrame:
-    """``key, value`` messages: the key field's text and the record as JSON, as UTF-8."""
+def to_messages(records: DataFrame, feed: Feed, key_field: str | None = None) -> DataFrame:
+    """``key, value`` messages: the key field's text and the record as JSON, as UTF-8.
+
+    The key defaults to the feed's own (acquisition date for fire, station for weather).
+    A broker puts all messages of one key in one log partition, so a feed with a hot key
+    (one large fire day) can be keyed by another field instead.
+    """
     names = [f.name for f in feed.record.fields]
     return records.select(
-        F.col(feed.key_field).cast("binary").alias("key"),
+        F.col(key_field or feed.key_field).cast("binary").alias("key"),
         encode_record(names).cast("binary").alias("value"),
     )
 
