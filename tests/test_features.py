@@ -110,3 +110,13 @@ def test_results_do_not_depend_on_ansi_mode_or_partitioning(spark, sf_small):
             spark.conf.set("spark.sql.ansi.enabled", before)
         key = lambda r: tuple(str(v) for v in r)
         assert sorted(base, key=key) == sorted(spread, key=key) == sorted(lenient, key=key)
+
+
+def test_weather_features_idempotent_and_row_preserving(spark, sf_small):
+    from emberwx.plans.table_queries import weather_parse
+    parsed = weather_parse(spark, sf_small)
+    once = parsed.transform(wf.add_weather_features)
+    twice = once.transform(wf.add_weather_features)
+    assert once.columns == twice.columns
+    assert once.count() == parsed.count()
+    assert once.exceptAll(twice).count() == 0
