@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from emberwx.operators import fire_features as ff
 from emberwx.operators import weather_features as wf
@@ -120,3 +121,29 @@ def test_weather_features_idempotent_and_row_preserving(spark, sf_small):
     assert once.columns == twice.columns
     assert once.count() == parsed.count()
     assert once.exceptAll(twice).count() == 0
+
+
+def test_calendar_columns_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    from emberwx.feeds import FIRE, WEATHER
+    from emberwx.plans.table_queries import _messages
+    from emberwx.streaming.silver import silver_rows
+
+    ints = {
+        FIRE: ["year", "month", "day", "clean_hour", "event_hour", "event_month", "event_day_of_week"],
+        WEATHER: ["year", "month", "day", "day_of_week", "week_of_year", "quarter"],
+    }
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for feed, cols in ints.items():
+            def snapshot():
+                rows = silver_rows(_messages(spark, sf_small, feed), feed)
+                micros = [F.unix_micros(c).alias(c) for c in ("ingested_at", "kafka_timestamp")]
+                return sorted(tuple(str(v) for v in r) for r in rows.select(*cols, *micros).collect())
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            utc = snapshot()
+            spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+            assert snapshot() == utc
+            spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+            assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
