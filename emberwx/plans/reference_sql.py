@@ -44,8 +44,8 @@ def _text_field(name: str) -> str:
     )
 
 
-def _decoded(feed: Feed, table: str) -> str:
-    cols = []
+def _decoded(feed: Feed, table: str, extra: tuple[tuple[str, str], ...] = ()) -> str:
+    cols = [_number_field(name, sql_type) for name, sql_type in extra]
     for f in feed.record.fields:
         t = f.dataType.simpleString()
         if t == "string":
@@ -256,6 +256,28 @@ UNION ALL
 SELECT 'weather' AS feed, count(*) AS rows_written FROM ({VALID_WEATHER_OBSERVATIONS})
 """
 
+_LATE = "kafka_timestamp >= TIMESTAMP '2024-07-01 00:00:00'"
+
+FIRE_SILVER_WITH_SCAN_AND_TRACK = f"""
+SELECT * EXCLUDE (scan_json, track_json),
+       CASE WHEN {_LATE} THEN scan_json END AS scan,
+       CASE WHEN {_LATE} THEN track_json END AS track
+FROM ({_over(VALID_FIRE_DETECTIONS.replace(
+    "FROM (" + _decoded(FIRE, 'fire_messages') + ")",
+    "FROM (" + _decoded(FIRE, 'fire_messages', (('scan', 'FLOAT'), ('track', 'FLOAT'))) + ")",
+).replace('"day"\nFROM', '"day", scan AS scan_json, track AS track_json\nFROM'), _FIRE_FEATURES)})
+"""
+
+WEATHER_SILVER_WITH_COORDINATES = f"""
+SELECT * EXCLUDE (lat_json, lon_json),
+       CASE WHEN {_LATE} THEN lat_json END AS "LATITUDE",
+       CASE WHEN {_LATE} THEN lon_json END AS "LONGITUDE"
+FROM ({_over(VALID_WEATHER_OBSERVATIONS.replace(
+    "FROM (" + _decoded(WEATHER, 'weather_messages') + ")",
+    "FROM (" + _decoded(WEATHER, 'weather_messages', (('LATITUDE', 'DOUBLE'), ('LONGITUDE', 'DOUBLE'))) + ")",
+).replace('AS "month"\nFROM', 'AS "month", "LATITUDE" AS lat_json, "LONGITUDE" AS lon_json\nFROM'), _CALENDAR + _SEASON + _DERIVED + _EXTREMES)})
+"""
+
 # Query name -> the reference SQL that states its result.
 BY_QUERY = {
     "fire_topic_decode": FIRE_MESSAGES_AS_TEXT,
@@ -298,4 +320,6 @@ BY_QUERY = {
     "fire_silver_date_range": FIRE_SILVER_AUGUST_2024,
     "weather_silver_month_range": WEATHER_SILVER_SUMMER_2024,
     "climate_streams": ROWS_WRITTEN_PER_FEED,
+    "fire_schema_evolution": FIRE_SILVER_WITH_SCAN_AND_TRACK,
+    "weather_schema_evolution": WEATHER_SILVER_WITH_COORDINATES,
 }
