@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from emberwx.feeds import Feed
+from emberwx.sources.topic import spark_context
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -18,22 +19,21 @@ def shared_dir(spark: SparkSession) -> str:
     every table and streaming checkpoint below it, so all executors see them and a lost
     executor's work can be recomputed or resumed.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+    except Exception:
+        conf = None
+    context = spark_context(spark)
+    if not conf and context is not None:
+        conf = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not conf:
-        try:
-            conf = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            conf = None
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: set it to a folder every executor can reach"
             )
         # A single-machine session without the setting gets a folder of its own.
         conf = tempfile.mkdtemp(prefix="emberwx-")
-        spark.sparkContext.setCheckpointDir(conf)
+        context.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 

@@ -41,7 +41,10 @@ def _min_partitions(spark: SparkSession) -> str:
     # A log partition can hold a large share of all messages (a keyed hot day); asking
     # for at least as many Spark partitions as the cluster has cores splits such a log
     # partition's offset range over several tasks.
-    return str(spark.sparkContext.defaultParallelism)
+    context = spark_context(spark)
+    if context is not None:
+        return str(context.defaultParallelism)
+    return spark.conf.get("spark.sql.shuffle.partitions", "200")
 
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -128,3 +131,11 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 3, retries: int
         .option("maxRecordsPerFile", PUBLISH_FILE_ROWS)
         .parquet(topic.path)
     )
+
+
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
