@@ -37,7 +37,7 @@ from emberwx.functions.text import (
     unquote_cell,
 )
 from emberwx.functions.timecols import run_clock_epoch_seconds
-from emberwx.operators.joins import join_small_side
+from emberwx.operators.joins import BROADCAST_MAX_ROWS, join_small_side
 
 
 def header_names(line: Column) -> Column:
@@ -118,12 +118,15 @@ def records_from_lines(
     lines: DataFrame,
     feed: Feed,
     markers: Markers = MISSING_MARKERS,
+    broadcast_max_files: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Typed records from a table of lines ``file_name, line_no, line`` (line 1 is the header).
 
     Output: ``file_name, line_no``, the record fields, and ``ingested_at``, the run's clock
     in epoch seconds (one value for the whole run). ``markers`` is one set of
     missing-value texts for every column, or a mapping from field name to its own set.
+    Header rows (one per file) are broadcast up to ``broadcast_max_files`` files, above
+    which the join is shuffled.
     """
     headers = (
         lines.where(F.col("line_no") == 1)
@@ -133,7 +136,7 @@ def records_from_lines(
     # One small job over the header rows: how many files, and the widest header.
     files, width = headers.agg(F.count(F.lit(1)), F.max(F.size("_names"))).first()
     data = lines.where((F.col("line_no") > 1) & _keep(F.col("line"))).select("file_name", "line_no", "line")
-    joined = join_small_side(data, headers, ["file_name"], known_rows=files)
+    joined = join_small_side(data, headers, ["file_name"], max_rows=broadcast_max_files, known_rows=files)
     cells = _raw_cells(joined, ["file_name", "line_no"], width or 1)
     return _bind(cells, feed, ["file_name", "line_no"], markers)
 

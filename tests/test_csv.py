@@ -124,3 +124,12 @@ def test_batch_read_of_landed_files(spark, tmp_path):
     (root / "landing" / "fires" / "a b.csv").write_text("latitude,longitude\r\n1.5,2.5\r\n")
     rows = records_from_files(read_landed_files(spark, str(root)), FIRE, str(root)).collect()
     assert [(r.file_name, r.line_no, r.latitude) for r in rows] == [("landing/fires/a b.csv", 2, 1.5)]
+
+
+def test_shuffled_header_join_gives_the_same_records(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/fire_csv_lines.parquet")
+    broadcast = records_from_lines(lines, FIRE).drop("ingested_at")
+    shuffled = records_from_lines(lines, FIRE, broadcast_max_files=0).drop("ingested_at")
+    assert "strategy=broadcast" in broadcast._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in shuffled._jdf.queryExecution().optimizedPlan().toString()
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
