@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwx.llm import license_scan, quality_rules, secret_scan, token_counts
+from emberwx.llm import decontamination, license_scan, quality_rules, secret_scan, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,13 @@ def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has, and whether they exceed a model's context."""
     return token_counts.token_summary(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def decontamination_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
