@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwx.llm import decontamination, license_scan, quality_rules, secret_scan, token_counts, toxicity
+from emberwx.llm import decontamination, license_scan, quality_rules, secret_scan, similar_documents, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
 def decontamination_query(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, by four-word shingles and a similarity of 0.85."""
+    return similar_documents.group_similar(_table(spark, folder, "documents"), n=4, threshold=0.85)
