@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwx.llm import decontamination, license_scan, quality_rules, secret_scan, similar_documents, token_counts, toxicity
+from emberwx.llm import decontamination, license_scan, merge_pieces, quality_rules, repeated_passages, secret_scan, similar_documents, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,13 @@ def decontamination_query(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, by four-word shingles and a similarity of 0.85."""
     return similar_documents.group_similar(_table(spark, folder, "documents"), n=4, threshold=0.85)
+
+
+def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur more than once."""
+    return repeated_passages.repetition_summary(_table(spark, folder, "documents"))
+
+
+def merge_pieces_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as the pieces of a merge vocabulary, with a tenth of the merges skipped."""
+    return merge_pieces.encode_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))

@@ -55,3 +55,9 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.searchsorted(text_ends, starts, "right"), starts, ends
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every length consecutive bytes of data."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * _powers(_BASE, len(data))[:-1], dtype=np.uint64)])
+    return mix((sums[length:] - sums[:-length]) * _powers(_INVERSE, len(data))[: len(data) - length + 1])
