@@ -129,13 +129,13 @@ def encode_together(codes: np.ndarray, lengths: np.ndarray, names: np.ndarray, v
     n, width = codes.shape
     ids = np.where(np.arange(width + 1) < lengths[:, None], np.pad(codes, [(0, 0), (0, 1)]), -1)
     after, before = np.tile(np.arange(1, width + 2), (n, 1)), np.tile(np.arange(-1, width), (n, 1))
-    best = np.full((n, width + 1), NONE)
+    best, makes = np.full((n, width + 1), NONE), np.zeros((n, width + 1), np.int32)
 
     def propose(rows: np.ndarray, places: np.ndarray, rights: np.ndarray) -> None:
         left, right = ids[rows, places], ids[rows, rights]
         pieces = np.where(right >= 0, vocabulary.merge(left, np.maximum(right, 0)), -1)
         good = (pieces >= 0) & ~dropout.skips(names[rows], places, np.maximum(pieces, 0))
-        best[rows, places] = np.where(good, vocabulary.rank[pieces], NONE)
+        best[rows, places], makes[rows, places] = np.where(good, vocabulary.rank[pieces], NONE), pieces
 
     rows, places = np.nonzero(ids[:, :-1] >= 0)
     propose(rows, places, places + 1)
@@ -145,7 +145,7 @@ def encode_together(codes: np.ndarray, lengths: np.ndarray, names: np.ndarray, v
         found = best[rows, i] != NONE
         rows, i = rows[found], i[found]
         j = after[rows, i]
-        ids[rows, i] = vocabulary.merge(ids[rows, i], ids[rows, j])
+        ids[rows, i] = makes[rows, i]
         ids[rows, j], best[rows, j] = -1, NONE
         end = after[rows, j]
         after[rows, i], before[rows, np.minimum(end, width)] = end, i
@@ -187,6 +187,19 @@ def encode_stretches(stretches: list[str], salts: list[int], vocabulary: MergeVo
     return spelled, begin, counts
 
 
+class Numbers(dict):
+    """Numbers stretches as they first occur; new gets each of them with its salt."""
+
+    def __init__(self, salt: int, new: list[tuple[int, str]], known: list[int]):
+        self.salt, self.new, self.known = salt, new, known
+
+    def __missing__(self, stretch: str) -> int:
+        self.new.append((self.salt, stretch))
+        self[stretch] = number = self.known[0]
+        self.known[0] += 1
+        return number
+
+
 class Encoder:
     """Encodes whole texts; a stretch that was met before isn't encoded again while it is remembered."""
 
@@ -195,16 +208,18 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[tuple[int, str], int] = {}
+        self.numbers: dict[int, Numbers] = {}
+        self.new: list[tuple[int, str]] = []
+        self.known = [0]
         self.pieces, self.begin, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self) -> None:
         """Encode the stretches that were numbered since the last call."""
-        new = list(self.numbers)[len(self.begin) :]
-        if new:
-            pieces, begin, counts = encode_stretches([s for _, s in new], [draw for draw, _ in new], self.vocabulary, self.dropout)
+        if self.new:
+            pieces, begin, counts = encode_stretches([s for _, s in self.new], [draw for draw, _ in self.new], self.vocabulary, self.dropout)
             self.begin, self.counts = np.append(self.begin, begin + len(self.pieces)), np.append(self.counts, counts)
             self.pieces = np.append(self.pieces, pieces.astype(np.int32))
+            self.new.clear()
 
     def encode(self, texts: list[str], draws: list[int]) -> Iterator[np.ndarray]:
         """The pieces of each text; equal texts with different draws may be encoded differently."""
@@ -216,10 +231,11 @@ class Encoder:
                 first, size = k + 1, 0
 
     def _portion(self, texts: list[str], draws: list[int]) -> Iterator[np.ndarray]:
-        if len(self.numbers) > REMEMBERED:
+        if self.known[0] > REMEMBERED:
             self._forget()
-        number, known = self.numbers.setdefault, self.numbers
-        inside = [[number((draw, s), len(known)) for s in STRETCH.findall(" " + t)] if t else [] for t, draw in zip(texts, draws, strict=True)]
+        for draw in set(draws) - self.numbers.keys():
+            self.numbers[draw] = Numbers(draw, self.new, self.known)
+        inside = [list(map(self.numbers[draw].__getitem__, STRETCH.findall(" " + t))) if t else [] for t, draw in zip(texts, draws, strict=True)]
         self._learn()
         used = np.fromiter(chain.from_iterable(inside), np.int64)
         counts = self.counts[used]
@@ -229,7 +245,7 @@ class Encoder:
         return iter(np.split(whole, ends[:-1]))
 
 
-def encode_pieces(docs: DataFrame, model: str, id: str = "doc_id", text: str = "text", dropout: float = 0.1, seed: int = 0, draws: int = 4) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, id: str = "doc_id", text: str = "text", dropout: float = 0.1, seed: int = 0, draws: int = 2) -> DataFrame:
     """One row for each document: the id, pieces (their numbers in the model), and lossless.
 
     model is the path of a sentencepiece merge model with byte fallback that every executor
