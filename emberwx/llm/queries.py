@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwx.llm import decontamination, license_scan, merge_pieces, quality_rules, repeated_passages, secret_scan, similar_documents, token_counts, toxicity
+from emberwx.llm import decontamination, language_model, license_scan, merge_pieces, quality_rules, repeated_passages, secret_scan, similar_documents, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:
 def merge_pieces_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as the pieces of a merge vocabulary, with a tenth of the merges skipped."""
     return merge_pieces.encode_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def language_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is by a piece model and a word model of the training documents."""
+    return language_model.score_texts(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwx.llm.components import connected_components
+from emberwx.llm.packing import PACKED, hash_range, pack, unpack
 from emberwx.llm.tables import saved
 from emberwx.llm.word_hashes import mix, portions, word_hashes
 
@@ -70,26 +71,6 @@ def name_sets(docs: DataFrame, id: str, text: str, n: int) -> DataFrame:
     return docs.select(id, text).mapInPandas(name, f"`{id}` {key}, n_shingles long, set long")
 
 
-def _packed(sets: np.ndarray, sizes: np.ndarray, counts: np.ndarray, grams: np.ndarray, parts: np.ndarray, others: np.ndarray | None = None) -> pd.DataFrame:
-    """One row for each part, with the entries of its sets as arrays of bytes; sets must be whole within a part."""
-    starts = np.concatenate([[0], np.cumsum(counts)])
-    order = np.argsort(parts, kind="stable")
-    found, at = np.unique(parts[order], return_index=True)
-    rows = []
-    for part, of in zip(found.tolist(), np.split(order, at[1:]), strict=True):
-        entries = np.repeat(starts[of] - np.concatenate([[0], np.cumsum(counts[of])[:-1]]), counts[of]) + np.arange(counts[of].sum())
-        more = others[entries].astype(np.uint32).tobytes() if others is not None else b""
-        rows.append((part, sets[of].tobytes(), sizes[of].astype(np.int32).tobytes(), counts[of].astype(np.int32).tobytes(), grams[entries].tobytes(), more))
-    return pd.DataFrame(rows, columns=["part", "sets", "sizes", "counts", "grams", "shared_by"])
-
-
-_PACKED = "part int, sets binary, sizes binary, counts binary, grams binary, shared_by binary"
-
-
-def _joined(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
-
 def shared_ngrams(docs: DataFrame, text: str, n: int, threshold: float, parts: int) -> DataFrame:
     """The sets that may be similar to another one: set, size, and their n-grams that other sets hold too, rarest first.
 
@@ -105,13 +86,13 @@ def shared_ngrams(docs: DataFrame, text: str, n: int, threshold: float, parts: i
             if len(names):
                 grams = np.concatenate(list(different.values()))
                 # An entry's part is its hash range; the sets' n-grams are sorted, so each range is one run.
-                run = np.repeat(np.arange(len(names)), sizes) * parts + ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                run = np.repeat(np.arange(len(names)), sizes) * parts + hash_range(grams, parts)
                 runs, counts = np.unique(run, return_counts=True)
-                yield _packed(names[runs // parts], sizes[runs // parts], counts, grams, runs % parts)
+                yield pack(names[runs // parts], sizes[runs // parts], counts, grams, runs % parts)
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts, grams = _joined(rows["counts"], np.int32), _joined(rows["grams"], np.uint64)
-        sets, sizes = (np.repeat(_joined(rows[c], kind), counts) for c, kind in (("sets", np.int64), ("sizes", np.int32)))
+        counts, grams = unpack(rows["counts"], np.int32), unpack(rows["grams"], np.uint64)
+        sets, sizes = (np.repeat(unpack(rows[c], kind), counts) for c, kind in (("sets", np.int64), ("sizes", np.int32)))
         order = np.lexsort([sets, grams])
         sets, sizes, grams = sets[order], sizes[order], grams[order]
         new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (sets[1:] != sets[:-1])])  # copies from different batches
@@ -122,11 +103,11 @@ def shared_ngrams(docs: DataFrame, text: str, n: int, threshold: float, parts: i
         keep = np.flatnonzero(shared_by > 1)
         keep = keep[np.argsort(sets[keep], kind="stable")]
         names, at, counts = np.unique(sets[keep], return_index=True, return_counts=True)
-        return _packed(names, sizes[keep][at], counts, grams[keep], (names.view(np.uint64) % np.uint64(parts)).astype(np.int64), shared_by[keep])
+        return pack(names, sizes[keep][at], counts, grams[keep], (names.view(np.uint64) % np.uint64(parts)).astype(np.int64), shared_by[keep])
 
     def gather(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts, grams, shared_by = _joined(rows["counts"], np.int32), _joined(rows["grams"], np.uint64), _joined(rows["shared_by"], np.uint32)
-        sets, sizes = (np.repeat(_joined(rows[c], kind), counts) for c, kind in (("sets", np.int64), ("sizes", np.int32)))
+        counts, grams, shared_by = unpack(rows["counts"], np.int32), unpack(rows["grams"], np.uint64), unpack(rows["shared_by"], np.uint32)
+        sets, sizes = (np.repeat(unpack(rows[c], kind), counts) for c, kind in (("sets", np.int64), ("sizes", np.int32)))
         order = np.lexsort([grams, shared_by, sets])
         sets, sizes, grams, shared_by = sets[order], sizes[order], grams[order], shared_by[order]
         names, at, counts = np.unique(sets, return_index=True, return_counts=True)
@@ -135,8 +116,8 @@ def shared_ngrams(docs: DataFrame, text: str, n: int, threshold: float, parts: i
                  for i in np.flatnonzero(counts >= needed)]
         return pd.DataFrame(found, columns=["set", "size", "grams", "shared_by"])
 
-    entries = docs.select(text).mapInPandas(spread, _PACKED)
-    counted = entries.groupBy("part").applyInPandas(count, _PACKED)
+    entries = docs.select(text).mapInPandas(spread, PACKED)
+    counted = entries.groupBy("part").applyInPandas(count, PACKED)
     return counted.groupBy("part").applyInPandas(gather, "set long, size int, grams binary, shared_by binary")
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,9 +175,9 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     """docs without the documents whose score reaches threshold, with all their columns."""
     grammar = fit_grammar(docs, labels.where(~held_out()))
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = np.array([grammar.features(t) for t in batch["text"]], dtype=float).reshape(-1, 2)
-            yield batch[grammar.probability(features) < threshold]
+            features = np.array([grammar.features(t) for t in batch.column("text").to_pylist()], dtype=float).reshape(-1, 2)
+            yield batch.filter(pa.array(grammar.probability(features) < threshold))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
