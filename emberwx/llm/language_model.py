@@ -200,20 +200,29 @@ def score_texts(docs: DataFrame, model: str, id: str = "doc_id", text: str = "te
 
     def meet(own: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         if not len(own):
-            return pd.DataFrame({"key": [], "n_known": [], "base": [], "score": []})
+            return pd.DataFrame({"to": [], "keys": [], "sums": []})
         table = table.sort_values("word")
         keys, counts = unpack(own["sets"], np.int64), unpack(own["counts"], np.int32)
         at = np.searchsorted(table["word"].to_numpy(), unpack(own["grams"], np.int64))
         different, first, which = np.unique(keys, return_index=True, return_inverse=True)
         once = np.repeat(first[which] == np.arange(len(keys)), counts)  # repeated rows send the same words
         text, times = np.repeat(which, counts)[once], unpack(own["shared_by"], np.uint32)[once]
-        return pd.DataFrame({"key": different, **_sums(text, times, table["n"].to_numpy(float)[at[once]], table["score"].to_numpy()[at[once]], len(different))})
+        sums = np.column_stack(list(_sums(text, times, table["n"].to_numpy(float)[at[once]], table["score"].to_numpy()[at[once]], len(different)).values()))
+        # The sums of many documents travel as one row to each part that adds them up.
+        to = (different.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        groups = [(t, np.flatnonzero(to == t)) for t in np.unique(to).tolist()]
+        return pd.DataFrame([(t, different[g].tobytes(), sums[g].tobytes()) for t, g in groups], columns=["to", "keys", "sums"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, which = np.unique(unpack(rows["keys"], np.int64), return_inverse=True)
+        sums = [np.bincount(which, column, len(keys)) for column in unpack(rows["sums"], np.float64).reshape(-1, 3).T]
+        return pd.DataFrame({"key": keys, "other_n_known": sums[0].astype(np.int64), "other_base": sums[1], "other_score": sums[2]})
 
     sums = "n_known long, base double, score double"
     key = docs.schema[id].dataType.simpleString()
     local = rows.mapInPandas(near, f"`{id}` {key}, key long, train boolean, n_words long, {sums}")
-    remote = rows.select("key", "text").mapInPandas(far, PACKED).groupBy("part").cogroup(words.groupBy("part")).applyInPandas(meet, f"key long, {sums}")
-    remote = remote.groupBy("key").agg(*[F.sum(c).alias(f"other_{c}") for c in ("n_known", "base", "score")])
+    remote = rows.select("key", "text").mapInPandas(far, PACKED).groupBy("part").cogroup(words.groupBy("part")).applyInPandas(meet, "to int, keys binary, sums binary")
+    remote = remote.groupBy("to").applyInPandas(add, "key long, other_n_known long, other_base double, other_score double")
     both = local.join(remote, "key", "left")
 
     def total(name: str) -> Column:
