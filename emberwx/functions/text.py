@@ -15,12 +15,13 @@ MISSING_MARKERS = ("9999.9", "999.9", "99.99", "999", "9999")
 _QUOTED = r'"(?:[^"]|"")*+"[^,]*'
 _PLAIN = r'(?:[^",][^,]*)?'
 _CELL = f"(?:{_QUOTED}|{_PLAIN})"
-# A line every cell of which is complete; a line ending inside a quote fails this.
-CSV_LINE = f"^{_CELL}(?:,{_CELL})*$"
+# A line every cell of which is complete; a line ending inside a quote fails this. The
+# repetition is possessive, so a line of any number of cells needs no deeper stack.
+CSV_LINE = f"^{_CELL}(?:,{_CELL})*+$"
 # A complete line whose quoted cells all end at their closing quote. Spark's CSV parser
 # reads such lines exactly as the rules above; other lines take the regular-expression path.
 _SIMPLE_CELL = r'(?:"(?:[^"]|"")*+"|(?:[^",][^,]*)?)'
-CSV_LINE_SIMPLE = f"^{_SIMPLE_CELL}(?:,{_SIMPLE_CELL})*$"
+CSV_LINE_SIMPLE = f"^{_SIMPLE_CELL}(?:,{_SIMPLE_CELL})*+$"
 # Finds each cell in turn in the line with a comma put in front; group 1 is the raw cell.
 # Every match starts at its delimiter, so an empty first cell is found like any other.
 CSV_CELL = f",({_QUOTED}|[^,]*)"

@@ -41,8 +41,8 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def snapshot_topic(sf_dir: str, feed: Feed) -> Topic:
-    """The topic snapshot table of ``feed`` in ``sf_dir``, used as a topic folder."""
-    return Topic(feed.topic, path=sf_dir.rstrip("/"), file_glob=f"{feed.name}_messages.parquet")
+    """The topic snapshot table of ``feed`` in ``sf_dir``, be it one file or a folder of part files."""
+    return Topic(feed.topic, path=f"{sf_dir.rstrip('/')}/{feed.name}_messages.parquet*")
 
 
 def _messages(spark: SparkSession, sf_dir: str, feed: Feed) -> DataFrame:

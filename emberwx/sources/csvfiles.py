@@ -58,6 +58,8 @@ CSV_OPTIONS = {
 
 # Widest header parsed by Spark's CSV parser; wider files take the regular-expression path.
 MAX_NATIVE_CELLS = 64
+# Spark's CSV parser fails on lines of over 20,480 cells; junk lines near that take the other path.
+MAX_NATIVE_COMMAS = 20_000
 
 
 def _raw_cells(df: DataFrame, keep: list[str], width: int) -> DataFrame:
@@ -69,7 +71,8 @@ def _raw_cells(df: DataFrame, keep: list[str], width: int) -> DataFrame:
     """
     width = max(1, min(width, MAX_NATIVE_CELLS))
     schema = ", ".join(f"c{i} string" for i in range(width))
-    native = F.col("line").rlike(CSV_LINE_SIMPLE) & (F.size("_names") <= width)
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    native = (commas <= MAX_NATIVE_COMMAS) & F.col("line").rlike(CSV_LINE_SIMPLE) & (F.size("_names") <= width)
     staged = df.select(
         *keep, "_names", "line", native.alias("_native"),
         F.when(native, F.from_csv(F.col("line"), schema, CSV_OPTIONS)).alias("_parsed"),
@@ -143,11 +146,13 @@ def records_from_lines(
 
 def records_from_files(files: DataFrame, feed: Feed, root: str, markers: Markers = MISSING_MARKERS) -> DataFrame:
     """Typed records from whole files (``path, value``); the header is the file's first line."""
-    exploded = files.select(
+    # The header is read before the lines are dealt out, so that no line carries the file's text.
+    split = files.select(
         relative_path(F.col("path"), root).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
         header_names(F.substring_index(F.col("value"), "\n", 1)).alias("_names"),
+        F.split(F.col("value"), "\n").alias("_lines"),
     )
+    exploded = split.select("file_name", "_names", F.posexplode("_lines").alias("_pos", "line"))
     data = exploded.where((F.col("_pos") > 0) & _keep(F.col("line"))).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "_names", "line",
     )

@@ -24,6 +24,8 @@ class Topic:
 
     ``path`` and ``file_glob`` describe a topic folder; ``bootstrap_servers`` a broker
     topic. ``options`` pass through to the source (for instance security settings).
+    ``rows_per_file`` limits the files written to a folder that paced streams will read: a
+    stream never splits a file over two micro-batches. Leave it out for normal-sized files.
     """
 
     name: str
@@ -31,6 +33,7 @@ class Topic:
     file_glob: str = "*.parquet"
     bootstrap_servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    rows_per_file: int | None = None
 
     @property
     def is_broker(self) -> bool:
@@ -72,8 +75,8 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
 
     Offsets lost to retention are skipped rather than failing the query. With a broker,
     ``max_per_trigger`` caps the messages of one micro-batch; with a topic folder it caps
-    the files of one micro-batch (a folder this library writes holds at most
-    ``PUBLISH_FILE_ROWS`` messages per file).
+    the files of one micro-batch, taken to hold ``rows_per_file`` messages each
+    (``PUBLISH_FILE_ROWS`` where the topic doesn't say).
     """
     if topic.is_broker:
         reader = (
@@ -89,12 +92,12 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
         return reader.options(**topic.options).load()
     reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", topic.file_glob)
     if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max(1, max_per_trigger // PUBLISH_FILE_ROWS)))
+        reader = reader.option("maxFilesPerTrigger", str(max(1, max_per_trigger // (topic.rows_per_file or PUBLISH_FILE_ROWS))))
     return reader.parquet(topic.path)
 
 
-# Messages per file in a topic folder, so one file is one broker-sized batch of messages.
-PUBLISH_FILE_ROWS = 1000
+# Messages per file in a topic folder for paced streams: the smallest cap of the feeds.
+PUBLISH_FILE_ROWS = 500
 
 
 def publish(messages: DataFrame, topic: Topic, partitions: int = 3, retries: int = 3) -> None:
@@ -128,7 +131,7 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 3, retries: int
     )
     (
         out.write.mode("append")
-        .option("maxRecordsPerFile", PUBLISH_FILE_ROWS)
+        .option("maxRecordsPerFile", topic.rows_per_file or 0)
         .parquet(topic.path)
     )
 
