@@ -16,10 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwx.llm.columns import let, whole_text
+from emberwx.llm.columns import whole_text
 
-#: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between words, which are runs of ASCII letters and digits and of all characters beyond ASCII.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases that name a licence outright, with the licence's label.
 PHRASES = {
@@ -52,26 +52,26 @@ def template_words(text: str) -> list[str]:
 def terms(text: Column) -> Column:
     """The text's words, with A-Z in lower case and all other characters as they are."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.regexp_extract_all(F.translate(whole_text(text), upper, upper.lower()), F.lit(TERM), F.lit(0))
+    return F.array_remove(F.split(F.translate(whole_text(text), upper, upper.lower()), BETWEEN), "")
 
 
 def word_frequencies(docs: DataFrame, text: str, words: list[str]) -> dict[str, int]:
     """In how many documents each of the given words occurs; only these counts reach the driver."""
-    vocabulary = F.array(*map(F.lit, words))
-    found = docs.select(F.explode(F.array_intersect(vocabulary, terms(F.col(text)))).alias("word"))
-    return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
+    # An inner explode would add a filter that takes every text apart once more.
+    found = docs.select(F.explode_outer(F.array_intersect(F.array(*map(F.lit, words)), terms(F.col(text)))).alias("word"))
+    return {r["word"]: r["count"] for r in found.groupBy("word").count().collect() if r["word"] is not None}
 
 
-def _places(words: Column, phrase: str) -> Column:
+def _places(words: Column, present: Column, phrase: str) -> Column:
     """Where the phrase's words stand one after another, counted in words from 0."""
     parts = phrase.split()
     starts = F.sequence(F.lit(0), F.size(words) - len(parts))
     here = F.filter(starts, lambda i: reduce(lambda a, b: a & b, [F.get(words, i + k) == p for k, p in enumerate(parts)]))
-    possible = (F.size(words) >= len(parts)) & reduce(lambda a, b: a & b, [F.array_contains(words, p) for p in parts])
+    possible = (F.size(words) >= len(parts)) & reduce(lambda a, b: a & b, [F.array_contains(present, p) for p in parts])
     return F.when(possible, here).otherwise(F.array().cast("array<int>"))
 
 
-def _containment(words: Column, template: list[str], frequency: dict[str, int], threshold: float) -> Column:
+def _containment(words: Column, present: Column, template: list[str], frequency: dict[str, int], threshold: float) -> Column:
     """The largest share of the template's words within one block of the text, or 0.0 below threshold."""
     ordered = sorted(set(template), key=lambda w: (frequency.get(w, 0), w))
     needed, span = math.ceil(threshold * len(ordered)), len(template)
@@ -79,40 +79,42 @@ def _containment(words: Column, template: list[str], frequency: dict[str, int],
     prefix = F.array(*map(F.lit, ordered[: len(ordered) - needed + 1]))
     anchors = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(prefix, F.get(words, i)))
 
-    def share(i: Column) -> Column:
-        block = F.slice(words, F.greatest(i + 2 - span, F.lit(1)), 2 * span - 1)
-        return F.size(F.array_intersect(tokens, block)) / F.lit(float(len(ordered)))
+    def shared(i: Column) -> Column:
+        return F.size(F.array_intersect(tokens, F.slice(words, F.greatest(i + 2 - span, F.lit(1)), 2 * span - 1)))
 
-    possible = (F.size(words) >= needed) & F.arrays_overlap(words, prefix)
-    best = F.when(possible & (F.size(F.array_intersect(tokens, words)) >= needed), F.array_max(F.transform(anchors, share)))
-    return F.when(best >= needed / len(ordered), best).otherwise(F.lit(0.0))
+    enough = F.filter(F.transform(anchors, shared), lambda n: n >= needed)
+    possible = F.size(F.array_intersect(tokens, present)) >= needed
+    return F.coalesce(F.when(possible, F.array_max(enough)), F.lit(0)) / F.lit(float(len(ordered)))
 
 
 def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """One row for each document: the licence phrases and templates that its text holds.
 
-    Columns: the id, n_words, phrases (array of label and start, in words from 0, by start),
+    Columns: the id, n_words, phrases (array of start and label, in words from 0, by start),
     similar (array of label and share for each template met), score (1.0 with a phrase, else
     the largest share, else 0.0).
     NULL and empty texts have no words and nothing found. Repeated rows are judged one by
     one. Other columns of docs are ignored, whatever their names.
     """
     templates = [(label, template_words(t)) for label, t in TEMPLATES]
-    frequency = word_frequencies(docs, text, sorted({w for _, t in templates for w in t}))
+    vocabulary = sorted({w for _, t in templates for w in t} | {w for phrase in PHRASES for w in phrase.split()})
+    frequency = word_frequencies(docs, text, vocabulary)
+    words, present = F.col("_words"), F.col("_present")
 
     def labelled(starts: Column, label: str) -> Column:
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(label).alias("label")))
 
-    def judge(words: Column) -> Column:
-        phrases = [labelled(_places(words, phrase), label) for phrase, label in PHRASES.items()]
-        similar = [F.struct(F.lit(label).alias("label"), _containment(words, t, frequency, threshold).alias("share")) for label, t in templates]
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.array_sort(F.concat(*phrases)).alias("phrases"),
-            F.filter(F.array(*similar), lambda s: s["share"] > 0).alias("similar"),
-        )
-
-    found = docs.select(F.col(id), let(terms(F.col(text)), judge).alias("found")).select(id, "found.*")
+    phrases = [labelled(_places(words, present, phrase), label) for phrase, label in PHRASES.items()]
+    similar = [F.struct(F.lit(label).alias("label"), _containment(words, present, t, frequency, threshold).alias("share")) for label, t in templates]
+    # Few documents hold most words of a phrase or template, and which words one holds is a short list.
+    taken_apart = docs.select(F.col(id), terms(F.col(text)).alias("_words"))
+    known = taken_apart.select(id, "_words", F.array_intersect(F.array(*map(F.lit, vocabulary)), words).alias("_present"))
+    found = known.select(
+        id,
+        F.size(words).cast("long").alias("n_words"),
+        F.array_sort(F.concat(*phrases)).alias("phrases"),
+        F.filter(F.array(*similar), lambda s: s["share"] > 0).alias("similar"),
+    )
     best = F.coalesce(F.array_max(F.col("similar.share")), F.lit(0.0))
     return found.withColumn("score", F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(best))
 
