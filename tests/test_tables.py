@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def test_gold_equals_silver_and_replaces(spark, built):
 def test_date_range_prunes_partitions(spark, built):
     rows = q.read_fire_dates(spark, built, "2024-08-01", "2024-08-31")
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year", plan)
     full = jobs.read_silver(spark, built, FIRE).where(
         (F.col("acq_date") >= F.lit("2024-08-01").cast("timestamp")) & (F.col("acq_date") < F.lit("2024-09-01").cast("timestamp"))
     )
@@ -83,7 +85,7 @@ def test_month_range_reads_only_its_months(spark, built):
 
     rows = jobs.read_silver(spark, built, WEATHER).where(month_partition_filter((2024, 6), (2024, 8)))
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "year" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year", plan)
     months = {(r.year, r.month) for r in rows.select("year", "month").distinct().collect()}
     assert months <= {(2024, 6), (2024, 7), (2024, 8)}
     assert rows.where(F.col("DATE_TS").isNull()).count() == 0
