@@ -6,6 +6,8 @@ backfill and the live stream produce identical tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,22 +62,24 @@ def _with_extra(record: T.StructType, extra: T.StructType | None) -> T.StructTyp
     return T.StructType(list(record.fields) + [f for f in extra.fields if f.name not in have])
 
 
-def parse_fire(messages: DataFrame, extra: T.StructType | None = None) -> DataFrame:
+def parse_fire(messages: DataFrame, extra: T.StructType | None = None, envelope: Sequence[str] = ()) -> DataFrame:
     """Validated fire detections with event date, ingest time and date partitions.
 
     Keeps a message when its value is a JSON object with non-NULL latitude and longitude
     and an ``acq_date`` that is a real date written ``yyyy-MM-dd``. Coordinates are not
-    range-checked; re-sends stay as repeated rows.
+    range-checked; re-sends stay as repeated rows. ``envelope`` names columns of the
+    message itself (such as ``partition`` and ``offset``) to keep at the end.
     """
     record = _with_extra(FIRE.record, extra)
     names = [f.name for f in record.fields]
-    d = _decoded(messages, record, ["timestamp"])
+    d = _decoded(messages, record, ["timestamp", *envelope])
     acq = strict_date(F.col("acq_date"))
     out = d.select(
         *[c for c in names if c not in ("acq_date", "ingested_at")],
         acq.alias("_acq_day"),
         epoch_seconds_to_timestamp(F.col("ingested_at")).alias("ingested_at"),
         F.col("timestamp").alias("kafka_timestamp"),
+        *envelope,
     ).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("_acq_day").isNotNull()
     )
@@ -92,34 +96,37 @@ def parse_fire(messages: DataFrame, extra: T.StructType | None = None) -> DataFr
         else:
             cols.append(F.col(c))
     extras = [c for c in names if c not in FIRE.parsed_columns]
-    return out.select(*cols, *extras)
+    return out.select(*cols, *extras, *envelope)
 
 
-def parse_weather(messages: DataFrame, extra: T.StructType | None = None) -> DataFrame:
+def parse_weather(messages: DataFrame, extra: T.StructType | None = None, envelope: Sequence[str] = ()) -> DataFrame:
     """Validated daily observations with parsed date, ingest time and year-month partitions.
 
     Keeps a message when its value is a JSON object with a non-NULL ``STATION``. A date
     that is not ``yyyy-MM-dd`` (optionally ``'T'HH:mm:ss``) leaves ``DATE_TS`` NULL and
-    the row is kept.
+    the row is kept. ``envelope`` names columns of the message itself to keep at the end.
     """
     record = _with_extra(WEATHER.record, extra)
     names = [f.name for f in record.fields]
-    d = _decoded(messages, record, ["timestamp"]).where(F.col("STATION").isNotNull())
+    d = _decoded(messages, record, ["timestamp", *envelope]).where(F.col("STATION").isNotNull())
     ts = strict_timestamp_utc(F.col("DATE"))
     out = d.select(
         *[c for c in names if c != "ingested_at"],
         epoch_seconds_to_timestamp(F.col("ingested_at")).alias("ingested_at"),
         F.col("timestamp").alias("kafka_timestamp"),
         ts.alias("DATE_TS"),
+        *envelope,
     )
     day = utc_date(F.col("DATE_TS"))
     out = out.withColumns({"year": F.year(day), "month": F.month(day)})
     extras = [c for c in names if c not in WEATHER.parsed_columns]
-    return out.select(*WEATHER.parsed_columns, *extras)
+    return out.select(*WEATHER.parsed_columns, *extras, *envelope)
 
 
-def parse_feed(messages: DataFrame, feed: Feed, extra: T.StructType | None = None) -> DataFrame:
-    return parse_fire(messages, extra) if feed is FIRE else parse_weather(messages, extra)
+def parse_feed(
+    messages: DataFrame, feed: Feed, extra: T.StructType | None = None, envelope: Sequence[str] = ()
+) -> DataFrame:
+    return (parse_fire if feed is FIRE else parse_weather)(messages, extra, envelope)
 
 
 def _unreadable(value_text: Column, flagged: Column) -> Column:

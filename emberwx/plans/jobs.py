@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from emberwx.feeds import FIRE, WEATHER, Feed
+from emberwx.feeds import FIRE, WEATHER, Feed, silver_schema
 from emberwx.functions.jsoncols import encode_record
 from emberwx.operators.fire_features import add_confidence_letters, add_fire_features
 from emberwx.operators.model import (
@@ -20,10 +23,10 @@ from emberwx.operators.model import (
     rmse,
     score,
 )
-from emberwx.operators.series import add_series
+from emberwx.operators.series import SEGMENT_DAYS, add_series, series_digest
 from emberwx.operators.weather_features import add_weather_features
 from emberwx.plans.layout import Layout
-from emberwx.sources.tables import overwrite_table, read_first_existing, read_table
+from emberwx.sources.tables import added_fields, overwrite_table, read_first_existing, read_table
 from emberwx.sources.topic import Topic, publish, read_topic
 from emberwx.streaming.silver import silver_rows
 
@@ -34,9 +37,10 @@ def features_of(feed: Feed):
     return add_fire_features if feed is FIRE else add_weather_features
 
 
-def read_silver(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
-    """The silver table with its columns in silver order (partition columns by name)."""
-    return read_table(spark, layout.silver(feed), layout.fmt).select(*feed.silver_columns)
+def read_silver(spark: SparkSession, layout: Layout, feed: Feed, extra: T.StructType | None = None) -> DataFrame:
+    """The silver table with its columns in silver order, then the added fields in ``extra``."""
+    schema = silver_schema(feed, extra)
+    return read_table(spark, layout.silver(feed), layout.fmt, schema=schema).select(*schema.fieldNames())
 
 
 def backfill(spark: SparkSession, feed: Feed, topic: Topic, layout: Layout) -> DataFrame:
@@ -46,20 +50,41 @@ def backfill(spark: SparkSession, feed: Feed, topic: Topic, layout: Layout) -> D
     return read_silver(spark, layout, feed)
 
 
-def rebuild_gold(spark: SparkSession, feed: Feed, layout: Layout, with_series: bool = False) -> DataFrame:
+def gold_rows(spark: SparkSession, feed: Feed, layout: Layout) -> DataFrame:
+    """Every silver row with its features recomputed, and with the fields added to silver over time."""
+    extra = added_fields(spark, layout.silver(feed), feed.silver_columns, layout.fmt)
+    parsed = read_silver(spark, layout, feed, extra).select(*feed.parsed_columns, *extra.fieldNames())
+    return parsed.transform(features_of(feed)).select(*feed.silver_columns, *extra.fieldNames())
+
+
+def rebuild_gold(
+    spark: SparkSession, feed: Feed, layout: Layout, with_series: bool = False, segment_days: int = SEGMENT_DAYS
+) -> DataFrame:
     """Replace the gold table with a snapshot of silver whose features are recomputed.
 
     With ``with_series`` (weather) the per-station lag and rolling columns are added over
-    the whole silver table.
+    the whole silver table; ``segment_days`` only divides that work.
     """
-    parsed = read_table(spark, layout.silver(feed), layout.fmt).select(*feed.parsed_columns)
-    gold = parsed.transform(features_of(feed)).select(*feed.silver_columns)
+    gold = gold_rows(spark, feed, layout)
     if with_series:
-        gold = add_series(gold)
+        gold = add_series(gold, segment_days)
     overwrite_table(gold, layout.gold(feed), layout.fmt)
     return read_table(spark, layout.gold(feed), layout.fmt)
 
 
+def check_segment_widths(spark: SparkSession, layout: Layout, widths: Sequence[int]) -> None:
+    """Raise ValueError unless the weather series columns are the same at all segment widths.
+
+    Each width gives one row of totals, so nothing that grows with the table is compared here.
+    """
+    rows = gold_rows(spark, WEATHER, layout)
+    digests = {days: series_digest(add_series(rows, days)) for days in widths}
+    first = digests[widths[0]]
+    for days, digest in digests.items():
+        if digest[:2] != first[:2] or not all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) for a, b in zip(digest[2:], first[2:], strict=True)):
+            raise ValueError(f"series columns differ between segments of {widths[0]} and {days} days")
+
+
 def to_messages(records: DataFrame, feed: Feed, key_field: str | None = None) -> DataFrame:
     """``key, value`` messages: the key field's text and the record as JSON, as UTF-8.
 
@@ -101,7 +126,7 @@ class TrainingResult:
 
 def training_rows(spark: SparkSession, feed: Feed, layout: Layout) -> DataFrame:
     """The training input: silver, or gold when no silver table exists, in silver order."""
-    df = read_first_existing(spark, [layout.silver(feed), layout.gold(feed)], layout.fmt)
+    df = read_first_existing(spark, [layout.silver(feed), layout.gold(feed)], layout.fmt, silver_schema(feed))
     df = df.select(*feed.silver_columns)
     if feed is FIRE:
         df = add_confidence_letters(df)

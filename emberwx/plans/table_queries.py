@@ -18,6 +18,7 @@ from emberwx.feeds import FIRE, WEATHER, WEATHER_MODEL_FEATURES_NO_LEAK, WEATHER
 from emberwx.operators import fire_features as ff
 from emberwx.operators import parse as P
 from emberwx.operators import series as S
+from emberwx.operators.observations import latest_reports, monthly_climate
 from emberwx.operators import weather_features as wf
 from emberwx.operators.model import assign_split, feature_vectors, labelled, rmse, season_index as _season_index
 from emberwx.plans import jobs
@@ -31,10 +32,14 @@ from emberwx.sources.tables import (
     read_table,
 )
 from emberwx.sources.topic import Topic, publish, read_topic
+from emberwx.streaming.observations import current_observations, start_observations_stream
 from emberwx.streaming.silver import AVAILABLE_NOW, await_all, run_feeds, silver_rows, start_silver_stream
 
 PUBLISH_CAP = 10_000
 
+# Longer than any date range: every dated row lies in one of two stretches, before and after 1970.
+WHOLE_HISTORY_DAYS = 10_000_000
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -184,24 +189,49 @@ def weather_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _parsed(spark, sf_dir, WEATHER).transform(wf.add_weather_features)
 
 
+def _series_input(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The weather rows, parsed once into a table, because the series columns read their input several times."""
+    path = new_layout(spark, "weather_series").table("weather_rows")
+    overwrite_table(_silver_rows(spark, sf_dir, WEATHER), path)
+    return read_table(spark, path)
+
+
 def weather_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's lagged temperature and precipitation values."""
-    return S.add_lags(_silver_rows(spark, sf_dir, WEATHER))
+    return S.add_lags(_series_input(spark, sf_dir))
 
 
 def weather_rolling_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's rolling mean temperature over 8 rows."""
-    return S.add_rolling_mean(_silver_rows(spark, sf_dir, WEATHER))
+    return S.add_rolling_mean(_series_input(spark, sf_dir))
 
 
 def weather_rolling_stddev(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each station's rolling sample deviation of temperature over 8 rows."""
-    return S.add_rolling_stddev(_silver_rows(spark, sf_dir, WEATHER))
+    return S.add_rolling_stddev(_series_input(spark, sf_dir))
 
 
 def weather_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-station lags and rolling temperature statistics over the silver rows."""
-    return S.add_series(_silver_rows(spark, sf_dir, WEATHER))
+    return S.add_series(_series_input(spark, sf_dir))
+
+
+def weather_current_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last published report of each station and day, kept current by a stream over the topic."""
+    layout = new_layout(spark, "weather_current_observations")
+    changes = layout.table("observation_changes")
+    q = start_observations_stream(
+        spark, snapshot_topic(sf_dir, WEATHER), changes, layout.checkpoint("observations"), trigger=AVAILABLE_NOW
+    )
+    await_all([q])
+    return current_observations(spark, changes)
+
+
+def weather_monthly_climate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each station's months, from one report a day, beside its usual temperature for the calendar month."""
+    rows = P.parse_weather(_messages(spark, sf_dir, WEATHER), envelope=("partition", "offset"))
+    needed = rows.select("STATION", "DATE_TS", "TEMP", "MAX", "MIN", "PRCP", "kafka_timestamp", "partition", "offset")
+    return monthly_climate(latest_reports(needed))
 
 
 # Landed CSV files --------------------------------------------------------------------
@@ -331,6 +361,19 @@ def weather_gold_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold.select(*WEATHER.silver_columns, *WEATHER_SERIES)
 
 
+def weather_gold_series_segments(spark: SparkSession, sf_dir: str, segment_days: int = 7) -> DataFrame:
+    """Weather gold with the station series, worked out in stretches of ``segment_days`` days.
+
+    The width never shows in the result: one day, the given width and one stretch for the
+    whole history are compared first, and a difference raises an error.
+    """
+    layout = new_layout(spark, "weather_gold_series_segments")
+    stream_silver(spark, sf_dir, WEATHER, layout)
+    jobs.check_segment_widths(spark, layout, [segment_days, 1, WHOLE_HISTORY_DAYS])
+    gold = jobs.rebuild_gold(spark, WEATHER, layout, with_series=True, segment_days=segment_days)
+    return gold.select(*WEATHER.silver_columns, *WEATHER_SERIES)
+
+
 def fire_silver_date_range(
     spark: SparkSession, sf_dir: str, first: str = "2024-08-01", last: str = "2024-08-31"
 ) -> DataFrame:

@@ -8,24 +8,38 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
 
 # Error conditions that mean "nothing is stored at this location".
 _MISSING_TABLE = {
     "PATH_NOT_FOUND",
-    "UNABLE_TO_INFER_SCHEMA",
     "DELTA_TABLE_NOT_FOUND",
     "DELTA_MISSING_DELTA_TABLE",
     "DELTA_PATH_DOES_NOT_EXIST",
 }
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, merge_schema: bool = False) -> DataFrame:
-    """A batch snapshot of the table at ``path``."""
+def read_table(
+    spark: SparkSession,
+    path: str,
+    fmt: str = DEFAULT_FORMAT,
+    merge_schema: bool = False,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """A batch snapshot of the table at ``path``.
+
+    Parquet files carry the schema, so a table without rows may have none: give ``schema``
+    to read it as an empty table. Columns that older files lack are NULL there. Formats
+    that keep the schema with the table ignore the argument.
+    """
     reader = spark.read.format(fmt)
-    if merge_schema and fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
+    if fmt == "parquet":
+        if merge_schema:
+            reader = reader.option("mergeSchema", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
     return reader.load(path)
 
 
@@ -94,24 +108,41 @@ def append_table(
         writer.save(path)
 
 
-def _missing(e: AnalysisException) -> bool:
-    cond = getattr(e, "getCondition", None) or getattr(e, "getErrorClass")
-    return cond() in _MISSING_TABLE
+def error_condition(e: AnalysisException) -> str | None:
+    return (getattr(e, "getCondition", None) or getattr(e, "getErrorClass"))()
+
+
+def is_missing_table(e: AnalysisException) -> bool:
+    """Whether the error says that nothing is stored at the location."""
+    return error_condition(e) in _MISSING_TABLE
+
+
+def added_fields(spark: SparkSession, path: str, known: Sequence[str], fmt: str = DEFAULT_FORMAT) -> T.StructType:
+    """The table's fields beyond the ``known`` ones, from the schemas of all its files."""
+    try:
+        found = read_table(spark, path, fmt, merge_schema=True).schema
+    except AnalysisException as e:
+        if error_condition(e) != "UNABLE_TO_INFER_SCHEMA":  # a table without files has no added fields
+            raise
+        return T.StructType()
+    return T.StructType([f for f in found.fields if f.name not in known])
 
 
-def read_first_existing(spark: SparkSession, paths: Sequence[str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read the first of ``paths`` that holds a table.
+def read_first_existing(
+    spark: SparkSession, paths: Sequence[str], fmt: str = DEFAULT_FORMAT, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read the first of ``paths`` that holds a table, be it an empty one.
 
     Only "no table here" moves on to the next path; any other failure is raised.
     """
     last: AnalysisException | None = None
     for p in paths:
         try:
-            df = read_table(spark, p, fmt)
+            df = read_table(spark, p, fmt, schema=schema)
             df.schema  # resolve now, so a missing table is seen here
             return df
         except AnalysisException as e:
-            if not _missing(e):
+            if not is_missing_table(e):
                 raise
             last = e
     assert last is not None

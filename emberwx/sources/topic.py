@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwx.feeds import ENVELOPE
+from emberwx.sources.tables import is_missing_table
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,17 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
 PUBLISH_FILE_ROWS = 500
 
 
+def _next_offset(spark: SparkSession, topic: Topic) -> int:
+    """The first offset above all those in a topic folder."""
+    try:
+        last = read_topic(spark, topic).agg(F.max("offset")).first()[0]
+    except AnalysisException as e:
+        if not is_missing_table(e):
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def publish(messages: DataFrame, topic: Topic, partitions: int = 3, retries: int = 3) -> None:
     """Write ``key, value`` messages to a topic.
 
@@ -107,7 +120,8 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 3, retries: int
     producer retries a failed send up to ``retries`` times. A topic folder is appended in
     one Spark job, which returns only when every file is committed; a failed task is
     retried by Spark. The log partition is chosen from the key, as a broker's default
-    partitioner does; unkeyed messages spread by their value.
+    partitioner does; unkeyed messages spread by their value. Offsets go on above
+    those already in the folder, so one publisher at a time may write to it.
     """
     if topic.is_broker:
         (
@@ -125,7 +139,7 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 3, retries: int
         "key", "value",
         F.lit(topic.name).alias("topic"),
         part.alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, topic)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

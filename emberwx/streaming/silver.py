@@ -14,6 +14,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emberwx.feeds import FIRE, Feed
@@ -28,10 +29,15 @@ log = logging.getLogger(__name__)
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def silver_rows(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Parsed, validated and feature-enriched rows of a feed, batch or stream."""
+def silver_rows(
+    messages: DataFrame, feed: Feed, extra: T.StructType | None = None, envelope: Sequence[str] = ()
+) -> DataFrame:
+    """Parsed, validated and feature-enriched rows of a feed, batch or stream.
+
+    ``extra`` names further JSON fields to keep, ``envelope`` columns of the message itself.
+    """
     features = add_fire_features if feed is FIRE else add_weather_features
-    return parse_feed(messages, feed).transform(features)
+    return parse_feed(messages, feed, extra, envelope).transform(features)
 
 
 def start_silver_stream(
@@ -44,14 +50,18 @@ def start_silver_stream(
     trigger: dict | None = None,
     max_per_trigger: int | None = None,
     query_name: str | None = None,
+    extra: T.StructType | None = None,
 ) -> StreamingQuery:
     """Start the topic-to-silver stream.
 
     By default it triggers every ``feed.trigger_interval`` and takes at most
     ``feed.max_per_trigger`` messages per trigger; pass ``trigger=AVAILABLE_NOW`` to
     process what is present, in batches of that size, and stop.
+
+    When the feed gains fields, stop the stream and start it with the same checkpoint and
+    the new fields in ``extra``: rows written from then on carry them, earlier rows read as NULL.
     """
-    rows = silver_rows(stream_topic(spark, topic, max_per_trigger or feed.max_per_trigger), feed)
+    rows = silver_rows(stream_topic(spark, topic, max_per_trigger or feed.max_per_trigger), feed, extra)
     writer = (
         for_partitioned_write(rows, feed.partition_by).writeStream.format(fmt)
         .outputMode("append")

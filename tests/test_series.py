@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberwx.operators import series as S
+from emberwx.plans import table_queries as q
 
 SCHEMA = T.StructType([
     T.StructField("STATION", T.StringType()),
@@ -102,3 +103,16 @@ def test_single_window_plan_agrees(spark):
     a = S.add_series(df, 3)
     b = S.add_series_single_window(df)
     assert a.exceptAll(b.select(*a.columns)).count() == 0
+
+
+def test_no_row_is_parsed_more_than_once_for_the_series(spark, sf_small):
+    plan = q.weather_series(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan.lower() and "jsontostructs" not in plan.lower()
+
+
+def test_segment_width_never_shows(spark, sf_small):
+    usual, weekly = q.weather_gold_series(spark, sf_small), q.weather_gold_series_segments(spark, sf_small, 7)
+    assert usual.columns == weekly.columns
+    rolling = ["rolling_avg_temp_7", "rolling_std_temp_7"]
+    assert usual.drop(*rolling).exceptAll(weekly.drop(*rolling)).count() == 0
+    assert S.series_digest(usual.where("year = 2024")) != S.series_digest(usual)
