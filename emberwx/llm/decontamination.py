@@ -159,7 +159,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
                     best = index.best_matches(texts)
                     keys = docs_now.iloc[:, 0].tolist()
                     found = [(keys[d], index.ids[i], *match) for (d, i), match in best.items()]
-                    yield pd.DataFrame(found, columns=[id, "item_id", "edits", "end"])
+                    if found:  # an empty list has no type that Spark could take for a text id
+                        yield pd.DataFrame(found, columns=[id, "item_id", "edits", "end"])
 
         return docs.select(id, text).mapInPandas(search, f"`{id}` {key}, item_id {item_key}, edits int, end int")
 

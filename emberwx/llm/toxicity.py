@@ -93,7 +93,8 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = set(WORD.findall((text or "").lower()))
             counts[int(toxic)].update({w[:k] for w in words for k in STEM_LENGTHS if len(w) >= k})
     terms = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"stem": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
+    if terms:  # an empty list has no type that Spark could take for text
+        yield pd.DataFrame({"stem": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
