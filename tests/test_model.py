@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from emberwx.feeds import FIRE, WEATHER
+from emberwx.feeds import FIRE, WEATHER, WEATHER_MODEL_FEATURES_NO_LEAK
 from emberwx.operators import model as M
 from emberwx.plans import jobs
 from emberwx.plans import table_queries as q
@@ -83,3 +83,13 @@ def test_missing_input_policies(spark):
     assert skipped.count() == 40
     with pytest.raises(Exception):
         M.fit_forest(df, ["a", "b"], num_trees=3, missing="error")
+
+
+def test_forest_without_label_features_ignores_them(spark, sf_small):
+    layout = new_layout(spark, "test_no_leak")
+    jobs.backfill(spark, WEATHER, q.snapshot_topic(sf_small, WEATHER), layout)
+    result = jobs.train_model(spark, WEATHER, layout, tuple(WEATHER_MODEL_FEATURES_NO_LEAK), "no_leak", write_predictions=False)
+    rows = result.predictions.withColumnRenamed("prediction", "before")
+    changed = rows.withColumns({"temp_range": F.lit(99.0).cast("float"), "is_heatwave": F.lit(1)})
+    assert rows.count() > 0
+    assert M.score(result.model, changed, ["before"]).where("prediction != before").count() == 0

@@ -68,3 +68,10 @@ def test_weather_end_to_end_keeps_text_fields(spark, sf_small):
     got = gold.select("STATION", "DATE", "FRSHTT")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert gold.where(F.col("FRSHTT").startswith("0")).count() > 0
+
+
+def test_capped_weather_publish_keeps_the_first_records(spark, sf_small):
+    order = ["file_name", "line_no"]
+    first = q.weather_csv_read(spark, sf_small).select(*order).orderBy(*order).limit(50).collect()
+    kept = q.weather_publish_capped(spark, sf_small, cap=50).select(*order).orderBy(*order).collect()
+    assert kept == first and len(kept) == 50

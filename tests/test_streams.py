@@ -4,7 +4,7 @@ from emberwx.feeds import FIRE, WEATHER
 from emberwx.plans import jobs
 from emberwx.plans import table_queries as q
 from emberwx.plans.layout import new_layout, shared_dir
-from emberwx.sources.topic import PUBLISH_FILE_ROWS, Topic
+from emberwx.sources.topic import PUBLISH_FILE_ROWS, Topic, publish
 from emberwx.streaming.silver import AVAILABLE_NOW, await_all, start_silver_stream
 
 
@@ -42,3 +42,13 @@ def test_late_rows_land_in_their_event_partition(spark, sf_small):
 def test_shared_dir_comes_from_the_session(spark):
     assert shared_dir(spark)
     assert new_layout(spark, "x").root.startswith(shared_dir(spark))
+
+
+def test_weather_triggers_keep_to_the_feeds_own_cap(spark, sf_mid):
+    layout = new_layout(spark, "test_weather_cap")
+    topic = Topic(WEATHER.topic, path=layout.topic(WEATHER), rows_per_file=PUBLISH_FILE_ROWS)
+    publish(spark.read.parquet(f"{sf_mid}/weather_messages.parquet").select("key", "value"), topic)
+    query = start_silver_stream(spark, WEATHER, topic, layout.silver(WEATHER), layout.checkpoint("s"), trigger=AVAILABLE_NOW)
+    await_all([query])
+    taken = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(taken) > 1 and max(taken) <= WEATHER.max_per_trigger == 500
