@@ -1,10 +1,11 @@
 """Encodes text as the pieces of a merge vocabulary, in varied ways that all decode to the same text.
 
 Encoding starts from single characters and always makes the best possible merge next. With
-dropout, a keyed hash decides for each candidate merge whether it is skipped, so a text has
-many encodings, and a seed always gives the same one. Text is cut before each space that
-follows another character, where no piece can reach across. A task remembers the
-stretches that it has met, and the new ones of a portion of text advance together in numpy.
+dropout, a keyed hash decides for each candidate merge whether it is skipped, anew wherever a
+word occurs, so a text has many encodings, and a seed always gives the same one. Text is cut
+before each space that follows another character, where no piece can reach across. The
+stretches of a portion of text advance together in numpy. Without dropout, equal stretches
+have equal pieces, so a task remembers those that it has met.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ class MergeVocabulary:
 
 
 class Dropout:
-    """Skips a share of the candidate merges, chosen by a hash of the key, the stretch, the place and the piece."""
+    """Skips a share of the candidate merges, chosen by a hash of the key, the stretch's name, the place in it and the piece."""
 
     def __init__(self, share: float, key: int):
         self.limit, self.key = np.uint64(int(share * 2**63)), np.uint64(key & (2**63 - 1))
@@ -155,14 +156,11 @@ def encode_together(codes: np.ndarray, lengths: np.ndarray, names: np.ndarray, v
     return ids[:, :-1]
 
 
-def encode_stretches(stretches: list[str], salts: list[int], vocabulary: MergeVocabulary, dropout: Dropout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces, and where those of each stretch begin and how many they are; equal stretches with different salts are encoded independently."""
+def encode_stretches(stretches: list[str], names: np.ndarray, vocabulary: MergeVocabulary, dropout: Dropout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces, and where those of each stretch begin and how many they are; dropout is drawn independently for each name."""
     lengths = np.array([len(s) for s in stretches])
     codes = vocabulary.character[np.frombuffer("".join(stretches).encode("utf-32-le"), np.uint32)]
     starts = np.concatenate([[0], np.cumsum(lengths)]).astype(int)
-    weights = mix(np.arange(int(lengths.max(initial=0)), dtype=np.uint64))
-    within = np.arange(len(codes)) - np.repeat(starts[:-1], lengths)
-    names = np.add.reduceat(mix(codes.astype(np.uint64)) * (weights[within] | np.uint64(1)), starts[:-1]) + mix(np.array(salts, np.uint64))
     pieces, counts, turns = [codes[:0]], np.zeros(len(stretches), np.int64), [np.zeros(0, np.int64)]
     order = np.argsort(lengths, kind="stable")
     bounds = [0, 4, 8, 12, 16, 24, 48, 100, LONG]
@@ -188,70 +186,76 @@ def encode_stretches(stretches: list[str], salts: list[int], vocabulary: MergeVo
 
 
 class Numbers(dict):
-    """Numbers stretches as they first occur; new gets each of them with its salt."""
+    """Numbers stretches as they first occur; new gets each of them."""
 
-    def __init__(self, salt: int, new: list[tuple[int, str]], known: list[int]):
-        self.salt, self.new, self.known = salt, new, known
+    def __init__(self):
+        self.new: list[str] = []
 
     def __missing__(self, stretch: str) -> int:
-        self.new.append((self.salt, stretch))
-        self[stretch] = number = self.known[0]
-        self.known[0] += 1
+        self.new.append(stretch)
+        self[stretch] = number = len(self)
         return number
 
 
 class Encoder:
-    """Encodes whole texts; a stretch that was met before isn't encoded again while it is remembered."""
+    """Encodes whole texts; without dropout, a stretch that was met before isn't encoded again while it is remembered."""
 
     def __init__(self, path: str, dropout: float = 0.0, seed: int = 0):
         self.vocabulary, self.dropout = MergeVocabulary(path), Dropout(dropout, seed)
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[int, Numbers] = {}
-        self.new: list[tuple[int, str]] = []
-        self.known = [0]
+        self.numbers = Numbers()
         self.pieces, self.begin, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self) -> None:
         """Encode the stretches that were numbered since the last call."""
-        if self.new:
-            pieces, begin, counts = encode_stretches([s for _, s in self.new], [draw for draw, _ in self.new], self.vocabulary, self.dropout)
+        new = self.numbers.new
+        if new:
+            pieces, begin, counts = encode_stretches(new, np.zeros(len(new), np.uint64), self.vocabulary, self.dropout)
             self.begin, self.counts = np.append(self.begin, begin + len(self.pieces)), np.append(self.counts, counts)
             self.pieces = np.append(self.pieces, pieces.astype(np.int32))
-            self.new.clear()
+            new.clear()
 
-    def encode(self, texts: list[str], draws: list[int]) -> Iterator[np.ndarray]:
-        """The pieces of each text; equal texts with different draws may be encoded differently."""
+    def encode(self, texts: list[str], keys: list[int]) -> Iterator[np.ndarray]:
+        """The pieces of each text; a text's 64-bit key and the places of its stretches decide which merges dropout skips."""
         first, size = 0, 0
         for k, text in enumerate(texts):
             size += len(text)
             if size > PORTION or k == len(texts) - 1:
-                yield from self._portion(texts[first : k + 1], draws[first : k + 1])
+                yield from self._portion(texts[first : k + 1], keys[first : k + 1])
                 first, size = k + 1, 0
 
-    def _portion(self, texts: list[str], draws: list[int]) -> Iterator[np.ndarray]:
-        if self.known[0] > REMEMBERED:
-            self._forget()
-        for draw in set(draws) - self.numbers.keys():
-            self.numbers[draw] = Numbers(draw, self.new, self.known)
-        inside = [list(map(self.numbers[draw].__getitem__, STRETCH.findall(" " + t))) if t else [] for t, draw in zip(texts, draws, strict=True)]
-        self._learn()
-        used = np.fromiter(chain.from_iterable(inside), np.int64)
-        counts = self.counts[used]
+    def _portion(self, texts: list[str], keys: list[int]) -> Iterator[np.ndarray]:
+        inside = [STRETCH.findall(" " + t) if t else [] for t in texts]
+        sizes = np.array([len(own) for own in inside])
+        stretches = list(chain.from_iterable(inside))
+        if not stretches:
+            return iter([np.zeros(0, np.int32)] * len(texts))
+        if self.dropout.limit:
+            places = np.arange(len(stretches)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            names = np.repeat(mix(np.array(keys, np.int64).astype(np.uint64)), sizes) + places.astype(np.uint64)
+            pieces, begin, counts = encode_stretches(stretches, names, self.vocabulary, self.dropout)
+        else:
+            if len(self.numbers) > REMEMBERED:
+                self._forget()
+            used = np.fromiter(map(self.numbers.__getitem__, stretches), np.int64, len(stretches))
+            self._learn()
+            pieces, begin, counts = self.pieces, self.begin[used], self.counts[used]
         last = np.cumsum(counts)
-        whole = self.pieces[np.repeat(self.begin[used] - last + counts, counts) + np.arange(counts.sum())]
-        ends = np.concatenate([[0], last])[np.cumsum([len(own) for own in inside])]
+        whole = pieces[np.repeat(begin - last + counts, counts) + np.arange(counts.sum())].astype(np.int32)
+        ends = np.concatenate([[0], last])[np.cumsum(sizes)]
         return iter(np.split(whole, ends[:-1]))
 
 
-def encode_pieces(docs: DataFrame, model: str, id: str = "doc_id", text: str = "text", dropout: float = 0.1, seed: int = 0, draws: int = 2) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, id: str = "doc_id", text: str = "text", dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """One row for each document: the id, pieces (their numbers in the model), and lossless.
 
     model is the path of a sentencepiece merge model with byte fallback that every executor
     can read. dropout is the share of candidate merges that are skipped; with 0 the pieces
-    are those of the model's own encoder. The seed and the id, by its hash modulo draws,
-    decide which merges are skipped, so another seed gives another encoding of the corpus.
+    are those of the model's own encoder. The seed, the id and a word's place in the text
+    decide which merges are skipped, so each occurrence of a word is drawn on its own, and
+    another seed gives another encoding of the corpus.
     lossless tells that the pieces decode to exactly the text, which holds for every text.
     NULL and empty texts have no pieces. Repeated rows are encoded alike. Other columns of
     docs are ignored.
@@ -268,9 +272,8 @@ def encode_pieces(docs: DataFrame, model: str, id: str = "doc_id", text: str = "
                 offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(found)), pa.array(same)], names=[id, "pieces", "lossless"])
 
-    draw = F.pmod(F.xxhash64(id), F.lit(draws))
-    key = docs.schema[id].dataType.simpleString()
-    return docs.select(id, text, draw.alias("draw")).mapInArrow(encode, f"`{id}` {key}, pieces array<int>, lossless boolean")
+    kind = docs.schema[id].dataType.simpleString()
+    return docs.select(id, text, F.xxhash64(id).alias("key")).mapInArrow(encode, f"`{id}` {kind}, pieces array<int>, lossless boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: str, id: str = "doc_id", pieces: str = "pieces") -> DataFrame:
