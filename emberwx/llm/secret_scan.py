@@ -1,14 +1,17 @@
 """Finds credentials in documents: known forms by pattern, others by how random they look.
 
 Known forms are assignments to names such as password, access key ids and long hexadecimal
-strings. Other long words are tested for randomness in the encoding they seem to use. Spans
-count code points from 0, with the end exclusive. Everything is a column expression, so
-each document is judged in its own row and no row is shuffled.
+strings. Other long words are tested for randomness in the encoding they seem to use, and
+against ordinary text. Spans count code points from 0, with the end exclusive.
+Everything is a column expression, so each document is judged in its own row and no row is
+shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +30,18 @@ RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
 HEX, BASE32 = "0123456789abcdef", string.ascii_uppercase + "234567"
+BASE36 = string.ascii_lowercase + string.digits
 BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
+#: How often letters occur in English, French, German and Spanish text, in about percent.
+VOWELS = {"a": 7.5, "e": 14, "i": 7.2, "o": 6, "u": 4.6, "y": 1}
+CONSONANTS = {"b": 1.5, "c": 2.9, "d": 4.3, "f": 1.5, "g": 1.8, "h": 3.6, "j": 0.4, "k": 0.7, "l": 4.3, "m": 2.7,
+              "n": 7.8, "p": 2.4, "q": 0.5, "r": 6.5, "s": 6.8, "t": 7.2, "v": 1.3, "w": 1.1, "x": 0.2, "z": 0.6}
+#: What follows a small letter, a capital, a digit and a sign in long words of text, such as compounds, identifiers and paths; in the same order.
+FOLLOWS = [(0.9, 0.04, 0.01, 0.05), (0.4, 0.52, 0.02, 0.06), (0.08, 0.04, 0.76, 0.12), (0.6, 0.12, 0.16, 0.12)]
+#: The share of vowels among letters after a vowel, a consonant and anything else.
+VOWEL_AFTER = (0.22, 0.58, 0.4)
+
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
 
 
@@ -79,17 +92,50 @@ def _looks_uniform(word: Column, alphabet: str, level: float) -> Column:
     return (_tail(chi_z) > level / 3) & (2 * _tail(runs_z) > level / 3) & (2 * _tail(serial_z) > level / 3)
 
 
-def _chance_in_text(word: Column, usual: float = 0.1) -> Column:
-    """A bound on the chance that ordinary text changes between letter cases, digits and signs as often as word does.
+def _text_model() -> tuple[str, str, list[float], list[float]]:
+    """Characters, the kind of each, how rare each is within its kind, and how rare it is that one kind follows another.
 
-    Text changes class at no more than the share `usual` of places; the bound (Chernoff's)
-    falls with the word's length, so a short word needs a stronger mixture than a long one.
+    Kinds are small vowels and consonants, capital ones, digits and signs, as 0 to 5. Rarity
+    is the negative logarithm of the chance.
     """
-    classes = F.regexp_count(word, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")) - 1
-    n = F.length(word) - 1
-    share = F.least(classes / n, F.lit(0.999))
-    distance = share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
-    return F.when(share > usual, F.exp(-n * distance)).otherwise(F.lit(1.0))
+    groups = [VOWELS, CONSONANTS, {c.upper(): n for c, n in VOWELS.items()}, {c.upper(): n for c, n in CONSONANTS.items()},
+              dict.fromkeys(string.digits, 1), dict.fromkeys("+/_-=", 1)]
+    kinds = "".join(str(k) * len(g) for k, g in enumerate(groups))
+    rarity = [-math.log(n / sum(g.values())) for g in groups for n in g.values()]
+
+    def chance(before: int, kind: int) -> float:
+        vowels = VOWEL_AFTER[before % 2 if before < 4 else 2]
+        among = 1 if kind > 3 else vowels if kind % 2 == 0 else 1 - vowels
+        return among * FOLLOWS[(0, 0, 1, 1, 2, 3)[before]][(0, 0, 1, 1, 2, 3)[kind]]
+
+    return "".join(c for g in groups for c in g), kinds, rarity, [-math.log(chance(a, b)) for a in range(6) for b in range(6)]
+
+
+CHARACTERS, KINDS, RARITY, TURNS = _text_model()
+
+
+def _chance_in_text(word: Column, size: Column) -> Column:
+    """A bound on the chance that ordinary text looks as random as word, for an encoding of size characters.
+
+    Weighs how frequent the characters are, how kinds of characters change and how vowels and
+    consonants alternate. What random characters make k times as likely as text does comes
+    up in text with a chance of at most 1 / k.
+    """
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+    rarity = total(F.transform(F.split(word, ""), lambda c: F.lit(RARITY)[F.instr(F.lit(CHARACTERS), c) - 1]))
+    kinds = F.split(F.translate(word, CHARACTERS, KINDS), "").cast("array<int>")
+    turns = let(kinds, lambda k: total(F.zip_with(F.slice(k, 1, F.size(k) - 1), F.slice(k, 2, F.size(k) - 1), lambda a, b: F.lit(TURNS)[a * 6 + b])))
+    return F.least(F.lit(1.0), F.exp(F.length(word) * F.log(size) - rarity - turns))
+
+
+def _in_encoding(word: Column, judge: Callable[[Column, str], Column]) -> Column:
+    """judge(word, alphabet) for the encoding that word seems to use: the smallest that has all its characters."""
+    return (F.when(word.rlike("^([0-9a-f]+|[0-9A-F]+)$"), judge(F.lower(word), HEX))
+            .when(word.rlike("^([A-Z2-7]+|[a-z2-7]+)=*$"), judge(F.upper(F.rtrim(F.translate(word, "=", " "))), BASE32))
+            .when(word.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), judge(F.lower(word), BASE36))
+            .otherwise(judge(F.rtrim(F.translate(word, "-_=", "+/ ")), BASE64)))
 
 
 def random_spans(text: Column, rank: int, discovery_rate: float = 0.01, level: float = 0.01) -> Column:
@@ -97,13 +143,14 @@ def random_spans(text: Column, rank: int, discovery_rate: float = 0.01, level: f
 
     The Benjamini-Hochberg rule picks them; every word of the document counts as a test.
     """
+    def chance(w: Column) -> Column:
+        return _chance_in_text(w, _in_encoding(w, lambda _, alphabet: F.lit(len(alphabet))))
+
     def uniform(w: Column) -> Column:
-        return (F.when(w.rlike("^[0-9a-fA-F]+$"), _looks_uniform(F.lower(w), HEX, level))
-                .when(w.rlike("^[A-Z2-7]+=*$"), _looks_uniform(F.rtrim(F.translate(w, "=", " ")), BASE32, level))
-                .otherwise(_looks_uniform(F.rtrim(F.translate(w, "-_=", "+/ ")), BASE64, level)))
+        return _in_encoding(w, lambda own, alphabet: _looks_uniform(own, alphabet, level))
 
     def pick(spans: Column) -> Column:
-        scored = F.filter(F.transform(spans, lambda s: F.struct(_chance_in_text(s["found"]).alias("p"), s.alias("span"))),
+        scored = F.filter(F.transform(spans, lambda s: F.struct(chance(s["found"]).alias("p"), s.alias("span"))),
                           lambda s: (s["p"] <= discovery_rate) & uniform(s["span"]["found"]))
         tests = F.regexp_count(text, F.lit(WORD))
 
