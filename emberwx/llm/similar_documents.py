@@ -270,9 +270,15 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", n: in
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """docs with the first document of each group of similar ones, with all their columns.
+    """docs with the first row of each group of similar ones, with all their columns.
 
-    Documents without a doc_id can't stand behind another one and stay.
+    The first row is one with the smallest doc_id; rows without a doc_id come last. Repeated
+    rows are copies like any others. Rows with a NULL or empty text all stay.
     """
-    others = group_similar(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # The numbers are in a written table, so a row that is read again keeps its own.
+    row = "row_in_table"
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = saved(group_similar(rows, id=row).select(row, "component_id"), "groups")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(place)[row].alias(row))
+    return rows.join(groups.join(first, row, "left_anti"), row, "left_anti").select(docs.columns)
