@@ -137,7 +137,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
 
     An item is found if a part of the document's text equals it up to edit_share edits for
     each byte; letter case and the amount of white space don't matter. end is the byte after
-    the passage in the normalized text, for the place with the fewest edits. Items and
+    the passage in the normalized text, for the place with the fewest edits. An item of m bytes
+    allows at most (m - Q) / Q edits, which is less than edit_share for short items. Items and
     documents that are NULL, empty or shorter than Q bytes match nothing. Repeated items and
     documents each give their own rows. Other columns are ignored.
     """
@@ -149,6 +150,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
 
     def scan(rows: list) -> DataFrame:
         usable = [(i, t) for i, t in ((r[0], normalized(r[1])) for r in rows) if len(t) >= Q]
+        schema = f"`{id}` {key}, item_id {item_key}, edits int, end int"
+        if not usable:
+            return docs.sparkSession.createDataFrame([], schema)
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             index = BenchmarkIndex([i for i, _ in usable], [t for _, t in usable], edit_share)
@@ -162,7 +166,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
                     if found:  # an empty list has no type that Spark could take for a text id
                         yield pd.DataFrame(found, columns=[id, "item_id", "edits", "end"])
 
-        return docs.select(id, text).mapInPandas(search, f"`{id}` {key}, item_id {item_key}, edits int, end int")
+        return docs.select(id, text).mapInPandas(search, schema)
 
     return reduce(DataFrame.unionAll, [scan(items.where(block == b).collect()) for b in range(blocks)])
 

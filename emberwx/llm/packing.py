@@ -12,12 +12,15 @@ def hash_range(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 
 def pack(sets: np.ndarray, sizes: np.ndarray, counts: np.ndarray, grams: np.ndarray, parts: np.ndarray, others: np.ndarray | None = None) -> pd.DataFrame:
-    """One row for each part, with the entries of its sets as arrays of bytes; sets must be whole within a part."""
+    """One row for each part, with the entries of its sets as arrays of bytes; sets must be whole within a part.
+
+    Without sets there are no rows.
+    """
     starts = np.concatenate([[0], np.cumsum(counts)])
     order = np.argsort(parts, kind="stable")
     found, at = np.unique(parts[order], return_index=True)
     rows = []
-    for part, of in zip(found.tolist(), np.split(order, at[1:]), strict=True):
+    for part, of in zip(found.tolist(), np.split(order, at)[1:], strict=True):
         entries = np.repeat(starts[of] - np.concatenate([[0], np.cumsum(counts[of])[:-1]]), counts[of]) + np.arange(counts[of].sum())
         more = others[entries].astype(np.uint32).tobytes() if others is not None else b""
         rows.append((part, sets[of].tobytes(), sizes[of].astype(np.int32).tobytes(), counts[of].astype(np.int32).tobytes(), grams[entries].tobytes(), more))

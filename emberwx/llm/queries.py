@@ -1,7 +1,6 @@
 """Corpus queries over a folder of tables: documents, labels and benchmark.
 
-Each function takes (spark, tables_folder), runs its operator over the whole table and
-returns one row for each document.
+Each function takes (spark, tables_folder) and runs its operator over the whole table.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwx.llm import decontamination, language_model, license_scan, merge_pieces, quality_rules, repeated_passages, secret_scan, similar_documents, token_counts, toxicity
+from emberwx.llm import decontamination, language_model, license_scan, merge_pieces, quality_rules, repeated_passages, secret_scan, sequence_packing, similar_documents, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +68,8 @@ def merge_pieces_query(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_query(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is by a piece model and a word model of the training documents."""
     return language_model.score_texts(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def packing_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's pieces lie in training sequences of 2,048 tokens."""
+    return sequence_packing.packing_summary(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
