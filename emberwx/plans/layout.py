@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from emberwx.feeds import Feed
 from emberwx.sources.topic import spark_context
@@ -75,3 +75,13 @@ class Layout:
 def new_layout(spark: SparkSession, job: str, fmt: str = "parquet") -> Layout:
     """A fresh folder tree for one run of ``job`` below the shared folder."""
     return Layout(f"{shared_dir(spark)}/emberwx/{job}-{uuid.uuid4().hex[:12]}", fmt)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once to the shared folder and read from there.
+
+    Later steps then neither repeat the work that made them nor depend on any executor.
+    """
+    path = new_layout(rows.sparkSession, name).table(name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
