@@ -10,6 +10,8 @@ cubes four times as wide, and at last among all stations of the day.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,33 @@ def usual_side(reports: DataFrame) -> float:
     return WHOLE if a_day < 50 else max(2.0**-16, 2.0 ** math.floor(math.log2(math.sqrt(4 * math.pi / a_day))))
 
 
+def around(latitude: Column, longitude: Column, side: float) -> Column:
+    """The cubes in which places nearer than ``side`` can lie: the place's own and those around it."""
+    if side >= WHOLE:
+        return F.array(F.lit(0).cast("long"))
+    steps = (-1, 0, 1)
+    return F.array(*[_cube(latitude, longitude, side, (x, y, z)) for x in steps for y in steps for z in steps])
+
+
+def search_outward(places: DataFrame, keys: list[str], best_in_reach: Callable[[DataFrame, float], DataFrame], side: float) -> DataFrame:
+    """The nearest match of each place, looked for in ever wider cubes.
+
+    ``places`` has ``keys``, ``lat`` and ``lon``. ``best_in_reach`` takes places with their ``cube`` and the
+    cubes' side, and gives ``keys``, ``distance_km`` and more of the best match in reach; at WHOLE
+    everything is in reach. Places with a match that none outside can beat don't go on.
+    """
+    found = []
+    while True:
+        cube = F.lit(0).cast("long") if side >= WHOLE else _cube(F.col("lat"), F.col("lon"), side)
+        best = best_in_reach(places.withColumn("cube", cube), side)
+        if side >= WHOLE:  # few places come this far unless stations are few
+            return reduce(DataFrame.unionByName, found, best)
+        sure = 2 * EARTH_KM * math.asin(side / 2) * (1 - 1e-9)
+        found.append(stored(best.where(F.col("distance_km") < sure), "nearest_found"))
+        places = stored(places.join(found[-1], keys, "left_anti"), "places_left")
+        side = min(WHOLE, side * 4)
+
+
 def nearest_stations(places: DataFrame, reports: DataFrame, side: float | None = None) -> DataFrame:
     """``day``, ``lat``, ``lon``, ``distance_km`` and ``STATION`` for each place with a report that day.
 
@@ -62,31 +91,15 @@ def nearest_stations(places: DataFrame, reports: DataFrame, side: float | None =
     with ``LATITUDE`` and ``LONGITUDE``. Of stations at equal distance the smaller name counts.
     ``side`` is that of the first cubes, by default one that suits the number of stations.
     """
-    side = side or usual_side(reports)
-    stations = reports.select(F.col("obs_date").alias("day"), "STATION", "LATITUDE", "LONGITUDE")
-    found = []
-    while True:
-        whole = side >= WHOLE
-        if whole:  # few places come this far unless stations are few
-            left, right = places.withColumn("cube", F.lit(0)), stations.withColumn("cube", F.lit(0))
-        else:
-            around = [_cube(F.col("LATITUDE"), F.col("LONGITUDE"), side, (x, y, z)) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
-            left, right = places.withColumn("cube", _cube(F.col("lat"), F.col("lon"), side)), stations.withColumn("cube", F.explode(F.array(*around)))
+    keys = ["day", "lat", "lon"]
+
+    def best_in_reach(some: DataFrame, side: float) -> DataFrame:
+        stations = reports.select(F.col("obs_date").alias("day"), "STATION", "LATITUDE", "LONGITUDE", F.explode(around(F.col("LATITUDE"), F.col("LONGITUDE"), side)).alias("cube"))
         far = distance_km(F.col("lat"), F.col("lon"), F.col("LATITUDE"), F.col("LONGITUDE"))
-        best = left.join(right, ["day", "cube"]).groupBy("day", "lat", "lon").agg(F.min(F.struct(far.alias("distance_km"), "STATION")).alias("best"))
-        nearest = best.select("day", "lat", "lon", "best.*")
-        if whole:
-            found.append(nearest)
-            break
-        sure = 2 * EARTH_KM * math.asin(side / 2) * (1 - 1e-9)
-        done = stored(nearest.where(F.col("distance_km") < sure), "nearest_stations")
-        found.append(done)
-        places = stored(places.join(done, ["day", "lat", "lon"], "left_anti"), "places_left")
-        side = min(WHOLE, side * 4)
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+        best = F.min(F.struct(far.alias("distance_km"), "STATION")).alias("best")
+        return some.join(stations, ["day", "cube"]).groupBy(*keys).agg(best).select(*keys, "best.*")
+
+    return search_outward(places, keys, best_in_reach, side or usual_side(reports))
 
 
 def add_nearest_weather(detections: DataFrame, reports: DataFrame, measures: list[str], side: float | None = None) -> DataFrame:
@@ -106,3 +119,36 @@ def add_nearest_weather(detections: DataFrame, reports: DataFrame, measures: lis
         weather.select(F.col("obs_date").alias("day"), "STATION", *measures), ["day", "STATION"])
     found = nearest.select(F.col("day").alias("_day"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "STATION", "distance_km", *measures)
     return keyed.join(found, ["_day", "_lat", "_lon"], "left").select(*detections.columns, "STATION", "distance_km", *measures)
+
+
+def add_known_weather(detections: DataFrame, reports: DataFrame, measures: list[str], days: int = 7, side: float | None = None) -> DataFrame:
+    """``detections`` with the nearest weather that was known when they were published.
+
+    A detection knows the reports published before it (``kafka_timestamp``) for its own day or one of
+    the ``days`` before. Of each station only the newest of them counts: latest ``obs_date``, then last
+    published. Adds ``STATION``, ``report_date``, ``distance_km`` and ``measures``, NULL where nothing
+    is known or the detection's coordinates are missing or out of bounds. ``reports`` may hold
+    several rows for a station and day, with ``partition`` and ``offset``.
+    """
+    known = on_earth(F.col("latitude"), F.col("longitude"))
+    keyed = detections.withColumns({"_day": F.when(known, utc_date(F.col("acq_date"))), "_lat": F.col("latitude"), "_lon": one_longitude(F.col("longitude")), "_at": F.col("kafka_timestamp")})
+    keys = ["day", "lat", "lon", "at"]
+    places = stored(keyed.where("_day is not null").select(*[F.col(f"_{k}").alias(k) for k in keys]).distinct(), "places")
+    usable = reports.where(on_earth(F.col("LATITUDE"), F.col("LONGITUDE"))).withColumn("LONGITUDE", one_longitude(F.col("LONGITUDE")))
+    newest = ["obs_date", "kafka_timestamp", "partition", "offset"]
+    weather = stored(usable.select("STATION", "LATITUDE", "LONGITUDE", *newest, *measures), "reports")
+
+    def best_in_reach(some: DataFrame, side: float) -> DataFrame:
+        # All reports of a station go wherever it ever stood, so that its newest one is always seen.
+        stood = weather.select("STATION", F.explode(around(F.col("LATITUDE"), F.col("LONGITUDE"), side)).alias("cube")).distinct()
+        looking = some.withColumn("obs_date", F.explode(F.sequence(F.date_sub("day", days), F.col("day"))))
+        pairs = looking.join(weather.join(stood, "STATION"), ["obs_date", "cube"]).where(F.col("kafka_timestamp") < F.col("at"))
+        values = F.struct("LATITUDE", "LONGITUDE", F.col("obs_date").alias("report_date"), *measures)
+        by_station = pairs.groupBy(*keys, "STATION").agg(F.max_by(values, F.struct(*newest)).alias("report"))
+        far = distance_km(F.col("lat"), F.col("lon"), F.col("report.LATITUDE"), F.col("report.LONGITUDE"))
+        best = F.min(F.struct(far.alias("distance_km"), "STATION", "report")).alias("best")
+        return by_station.groupBy(*keys).agg(best).select(*keys, "best.distance_km", "best.STATION", "best.report.report_date", *[f"best.report.{m}" for m in measures])
+
+    found = search_outward(places, keys, best_in_reach, side or usual_side(weather))
+    found = found.withColumnsRenamed({k: f"_{k}" for k in keys})
+    return keyed.join(found, [f"_{k}" for k in keys], "left").select(*detections.columns, "STATION", "report_date", "distance_km", *measures)

@@ -7,8 +7,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +27,7 @@ from emberwx.operators.model import (
 from emberwx.operators.series import SEGMENT_DAYS, add_series, series_digest
 from emberwx.operators.weather_features import add_weather_features
 from emberwx.plans.layout import Layout
-from emberwx.sources.tables import added_fields, overwrite_table, read_first_existing, read_table
+from emberwx.sources.tables import added_fields, is_missing_table, overwrite_table, read_first_existing, read_table, replace_partitions
 from emberwx.sources.topic import Topic, publish, read_topic
 from emberwx.streaming.silver import silver_rows
 
@@ -72,6 +73,39 @@ def rebuild_gold(
     return read_table(spark, layout.gold(feed), layout.fmt)
 
 
+def refresh_gold(spark: SparkSession, feed: Feed, layout: Layout) -> int:
+    """Replace those partitions of gold whose silver rows changed since the last refresh; returns how many.
+
+    Gold is partitioned like silver here. A partition has changed if its silver files aren't those of
+    the last refresh; other partitions keep their gold files. What was refreshed is recorded only
+    when gold is written, so a run that broke off can simply be repeated. The first refresh
+    builds all of gold. Both lists of partitions are bounded by the calendar.
+    """
+    keys, known = list(feed.partition_by), layout.table(f"{feed.name}_gold_state")
+    files = read_table(spark, layout.silver(feed), layout.fmt, schema=silver_schema(feed)).select(*keys, "_metadata.file_path", "_metadata.file_size").distinct()
+    now = files.groupBy(*keys).agg(F.count("*").alias("files"), F.sum(F.xxhash64("file_path", "file_size").cast("decimal(20,0)")).alias("digest")).collect()
+    try:
+        before = set(map(tuple, read_table(spark, known, layout.fmt).collect()))
+    except AnalysisException as e:
+        if not is_missing_table(e):
+            raise
+        before = set()
+    changed = [row for row in now if tuple(row) not in before]
+    if not changed:
+        return 0
+
+    def name(columns: Sequence[Column]) -> Column:
+        return F.concat_ws("/", *[F.coalesce(c.cast("string"), F.lit("none")) for c in columns])
+
+    names = ["/".join("none" if row[k] is None else str(row[k]) for k in keys) for row in changed]
+    rows = read_silver(spark, layout, feed).where(name([F.col(k) for k in keys]).isin(names))
+    gold = rows.select(*feed.parsed_columns).transform(features_of(feed)).select(*feed.silver_columns)
+    replace_partitions(gold, layout.gold(feed), layout.fmt, feed.partition_by)
+    schema = T.StructType([*[T.StructField(k, T.IntegerType()) for k in keys], T.StructField("files", T.LongType()), T.StructField("digest", T.DecimalType(30, 0))])
+    overwrite_table(spark.createDataFrame(now, schema), known, layout.fmt)
+    return len(changed)
+
+
 def check_segment_widths(spark: SparkSession, layout: Layout, widths: Sequence[int]) -> None:
     """Raise ValueError unless the weather series columns are the same at all segment widths.
 

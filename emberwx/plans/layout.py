@@ -57,7 +57,10 @@ class Layout:
         return f"{self.root}/quarantine/{feed.name}"
 
     def model(self, feed: Feed, variant: str = "forest") -> str:
-        return f"{self.root}/models/{feed.name}_{variant}"
+        return self.model_path(f"{feed.name}_{variant}")
+
+    def model_path(self, name: str) -> str:
+        return f"{self.root}/models/{name}"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"

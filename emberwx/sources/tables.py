@@ -87,6 +87,13 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partiti
         writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for; others keep their files."""
+    writer = for_partitioned_write(df, partition_by).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with _write_settings(df.sparkSession, partition_by):
+        writer.partitionBy(*partition_by).save(path)
+
+
 def append_table(
     df: DataFrame,
     path: str,
