@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwx.llm.columns import WORD, let, whole_text
+from emberwx.llm.columns import WORD, before_each, let, whole_text
 
 #: Kind, pattern, and the pattern that a match must also meet, in the order in which spans of one start are listed.
 FORMS = [
@@ -42,6 +42,9 @@ FOLLOWS = [(0.9, 0.04, 0.01, 0.05), (0.4, 0.52, 0.02, 0.06), (0.08, 0.04, 0.76,
 #: The share of vowels among letters after a vowel, a consonant and anything else.
 VOWEL_AFTER = (0.22, 0.58, 0.4)
 
+#: Beyond the end of any text.
+END = 2**31 - 1
+
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
 
 
@@ -50,17 +53,14 @@ def spans_of(text: Column, pattern: str, kind: str, rank: int) -> Column:
     empty = F.array().cast(SPANS)
 
     def placed(matches: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-
-        def add(done: Column, part: Column) -> Column:
-            begin = done["at"] + F.length(part["gap"])
-            end = begin + F.length(part["found"])
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["found"].alias("found"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(SPANS).alias("spans"))
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+        parts = F.zip_with(gaps, matches, lambda g, m: F.struct(F.length(g).alias("gap"), F.length(m).alias("size"), m.alias("found")))
+        return let(parts, listed)
 
-        parts = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
-        return F.aggregate(parts, start, add, lambda done: done["spans"])
+    def listed(parts: Column) -> Column:
+        done = before_each(F.transform(parts, lambda p: p["gap"] + p["size"]), 0, lambda a, b: a + b)
+        return F.zip_with(parts, done, lambda p, d: F.struct(
+            (d + p["gap"]).alias("start"), F.lit(rank).alias("rank"), (d + p["gap"] + p["size"]).alias("end"), F.lit(kind).alias("kind"), p["found"].alias("found"))).cast(SPANS)
 
     return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(empty)
 
@@ -152,9 +152,11 @@ def random_spans(text: Column, rank: int, discovery_rate: float = 0.01, level: f
     def pick(spans: Column) -> Column:
         scored = F.filter(F.transform(spans, lambda s: F.struct(chance(s["found"]).alias("p"), s.alias("span"))),
                           lambda s: (s["p"] <= discovery_rate) & uniform(s["span"]["found"]))
-        tests = F.regexp_count(text, F.lit(WORD))
 
         def chosen(ranked: Column) -> Column:
+            return let(F.regexp_count(text, F.lit(WORD)), lambda tests: passing(ranked, tests))
+
+        def passing(ranked: Column, tests: Column) -> Column:
             passed = F.transform(ranked, lambda s, i: F.when(s["p"] <= discovery_rate * (i + 1) / tests, i + 1).otherwise(0))
             return F.transform(F.slice(ranked, 1, F.coalesce(F.array_max(passed), F.lit(0))), lambda s: s["span"])
 
@@ -164,6 +166,16 @@ def random_spans(text: Column, rank: int, discovery_rate: float = 0.01, level: f
     return F.when(text.rlike(CANDIDATE), let(found, pick)).otherwise(F.array().cast(SPANS))
 
 
+def without_overlaps(spans: Column) -> Column:
+    """The sorted spans without random-looking ones that overlap a known one."""
+    known_ends = F.transform(spans, lambda s: F.when(s["rank"] < len(FORMS), s["end"]).otherwise(0))
+    known_starts = F.reverse(F.transform(spans, lambda s: F.when(s["rank"] < len(FORMS), s["start"]).otherwise(END)))
+    before, after = before_each(known_ends, 0, F.greatest), F.reverse(before_each(known_starts, END, F.least))
+    around = F.zip_with(before, after, lambda b, a: F.struct(b.alias("before"), a.alias("after")))
+    judged = F.zip_with(spans, around, lambda s, n: F.struct(s.alias("span"), ((s["rank"] < len(FORMS)) | ((n["before"] <= s["start"]) & (n["after"] >= s["end"]))).alias("stays")))
+    return F.transform(F.filter(judged, lambda j: j["stays"]), lambda j: j["span"])
+
+
 def secrets(text: Column) -> Column:
     """The struct of find_secrets' two span arrays for one text."""
     def matching(spans: Column, also: str) -> Column:
@@ -173,10 +185,10 @@ def secrets(text: Column) -> Column:
         return F.array_sort(F.concat(*[matching(spans_of(value, pattern, kind, rank), also) for rank, (kind, pattern, also) in enumerate(FORMS)]))
 
     def both(value: Column) -> Column:
-        def join(base: Column) -> Column:
-            more = F.filter(random_spans(value, len(FORMS)), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-            return F.struct(base.alias("known"), F.array_sort(F.concat(base, more)).alias("spans"))
-        return let(known(value), join)
+        def join(found: Column) -> Column:
+            every = F.when(F.size(found["more"]) == 0, found["known"]).otherwise(let(F.array_sort(F.concat(found["known"], found["more"])), without_overlaps))
+            return F.struct(found["known"].alias("known"), every.alias("spans"))
+        return let(F.struct(known(value).alias("known"), random_spans(value, len(FORMS)).alias("more")), join)
 
     return let(whole_text(text), both)
 

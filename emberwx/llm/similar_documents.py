@@ -21,13 +21,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwx.llm.components import connected_components
 from emberwx.llm.packing import PACKED, hash_range, pack, unpack
 from emberwx.llm.tables import saved
 from emberwx.llm.word_hashes import mix, portions, word_hashes
+from emberwx.operators.components import connected_components
 
 #: n-grams in one block of a family; a pair of blocks is one unit of work.
 BLOCK = 250_000
+#: Bytes of text whose n-grams share a hash range, which one task compares.
+RANGE_BYTES = 64_000_000
 
 
 def ngram_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
@@ -257,7 +259,8 @@ def group_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", n: in
     set, are linked with nothing, and are their own component. Equal texts are linked, so
     repeated rows share a component. Other columns of docs are ignored.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES + 1)
     shared = saved(shared_ngrams(docs, text, n, threshold, parts), "ngrams")
     found = saved(link_families(shared, saved(families(shared, threshold), "families"), threshold, parts), "similar")
     classes = connected_components(found.select(F.col("set").alias("a"), F.col("linked").alias("b"))).withColumnRenamed("node", "set")
@@ -276,7 +279,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     rows are copies like any others. Rows with a NULL or empty text all stay.
     """
     # The numbers are in a written table, so a row that is read again keeps its own.
-    row = "row_in_table"
+    row = "_".join(["row", *docs.columns])  # longer than any column's name, so it can't be taken
     rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
     groups = saved(group_similar(rows, id=row).select(row, "component_id"), "groups")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", row)
