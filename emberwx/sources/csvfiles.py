@@ -174,8 +174,21 @@ def _path_part(root: str) -> str:
     return os.path.abspath(root)
 
 
-def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` as one row ``path, value`` (batch)."""
+#: A landed file is one row of one task, so larger ones are refused.
+MAX_LANDED_BYTES = 500_000_000
+
+
+def read_landed_files(spark: SparkSession, root: str, max_bytes: int = MAX_LANDED_BYTES) -> DataFrame:
+    """Every file below ``root`` as one row ``path, value`` (batch).
+
+    Raises ValueError if a file is larger than ``max_bytes``. Load such a file as a table of lines
+    and pass that to ``records_from_lines``, which reads it in parallel.
+    """
+    # Only names and sizes are read here, not the files.
+    sizes = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path", "length")
+    large = sizes.where(F.col("length") > max_bytes).first()
+    if large is not None:
+        raise ValueError(f"landed file {large['path']} has {large['length']} bytes; at most {max_bytes} can be read as one row")
     return (
         spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")

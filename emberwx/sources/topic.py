@@ -78,7 +78,8 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
     Offsets lost to retention are skipped rather than failing the query. With a broker,
     ``max_per_trigger`` caps the messages of one micro-batch; with a topic folder it caps
     the files of one micro-batch, taken to hold ``rows_per_file`` messages each
-    (``PUBLISH_FILE_ROWS`` where the topic doesn't say).
+    (``PUBLISH_FILE_ROWS`` where the topic doesn't say). A file is never split, so one with more
+    messages than ``max_per_trigger`` goes into a micro-batch whole and exceeds the cap.
     """
     if topic.is_broker:
         reader = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from emberwx.feeds import FIRE, WEATHER
 from emberwx.functions.text import MISSING_MARKERS
-from emberwx.sources.csvfiles import records_from_files, records_from_lines
+from emberwx.sources.csvfiles import read_landed_files, records_from_files, records_from_lines
 
 LINES = "file_name string, line_no int, line string"
 
@@ -133,3 +133,10 @@ def test_shuffled_header_join_gives_the_same_records(spark, sf_small):
     assert "strategy=broadcast" in broadcast._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" not in shuffled._jdf.queryExecution().optimizedPlan().toString()
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_too_large_landed_file_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x" * 100)
+    assert read_landed_files(spark, str(tmp_path), max_bytes=100).count() == 1
+    with pytest.raises(ValueError, match="a.csv has 100 bytes"):
+        read_landed_files(spark, str(tmp_path), max_bytes=99)
