@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwx.llm.columns import whole_text
+from emberwx.llm.columns import let, whole_text
 
 #: What stands between words, which are runs of ASCII letters and digits and of all characters beyond ASCII.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -45,6 +45,9 @@ TEMPLATES = [
 ]
 
 
+BLOCKS = "array<struct<start:int,end:int,label:string,share:double>>"
+
+
 def template_words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
@@ -71,27 +74,45 @@ def _places(words: Column, present: Column, phrase: str) -> Column:
     return F.when(possible, here).otherwise(F.array().cast("array<int>"))
 
 
-def _containment(words: Column, present: Column, template: list[str], frequency: dict[str, int], threshold: float) -> Column:
-    """The largest share of the template's words within one block of the text, or 0.0 below threshold."""
+def _blocks(words: Column, present: Column, label: str, template: list[str], frequency: dict[str, int], threshold: float) -> Column:
+    """Every block of the text with enough of the template's words: its start and end in words, the label and the share."""
     ordered = sorted(set(template), key=lambda w: (frequency.get(w, 0), w))
     needed, span = math.ceil(threshold * len(ordered)), len(template)
     tokens = F.array(*map(F.lit, ordered))
     prefix = F.array(*map(F.lit, ordered[: len(ordered) - needed + 1]))
-    anchors = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(prefix, F.get(words, i)))
 
-    def shared(i: Column) -> Column:
-        return F.size(F.array_intersect(tokens, F.slice(words, F.greatest(i + 2 - span, F.lit(1)), 2 * span - 1)))
+    def from_(i: Column) -> Column:
+        return F.greatest(i + 1 - span, F.lit(0))
+
+    def to(i: Column) -> Column:
+        return F.least(i + span, F.size(words))
+
+    # A block with fewer words than needed can't hold enough of them.
+    anchors = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (to(i) - from_(i) >= needed) & F.array_contains(prefix, F.get(words, i)))
+    shared = F.transform(anchors, lambda i: F.struct(i.alias("at"), F.size(F.array_intersect(tokens, F.slice(words, from_(i) + 1, 2 * span - 1))).alias("n")))
+
+    def edges(near: Column) -> Column:
+        """The block around a word: from the first to the last of the template's words nearby."""
+        held = F.filter(F.sequence(from_(near["at"]), to(near["at"]) - 1), lambda k: F.array_contains(tokens, F.get(words, k)))
+        return let(held, lambda h: F.struct(h[0].alias("start"), (F.element_at(h, -1) + 1).alias("end"), F.lit(label).alias("label"), (near["n"] / F.lit(float(len(ordered)))).alias("share")))
+
+    def add(done: Column, block: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        both = F.struct(F.least(last["start"], block["start"]).alias("start"), F.greatest(last["end"], block["end"]).alias("end"), block["label"].alias("label"), F.greatest(last["share"], block["share"]).alias("share"))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))
+        return F.when(F.coalesce(block["start"] < last["end"], F.lit(False)), joined).otherwise(F.concat(done, F.array(block))).cast(BLOCKS)
 
-    enough = F.filter(F.transform(anchors, shared), lambda n: n >= needed)
-    possible = F.size(F.array_intersect(tokens, present)) >= needed
-    return F.coalesce(F.when(possible, F.array_max(enough)), F.lit(0)) / F.lit(float(len(ordered)))
+    none = F.array().cast(BLOCKS)
+    found = F.aggregate(F.transform(F.filter(shared, lambda s: s["n"] >= needed), edges), none, add)
+    return F.when(F.size(F.array_intersect(tokens, present)) >= needed, found).otherwise(none)
 
 
 def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """One row for each document: the licence phrases and templates that its text holds.
 
     Columns: the id, n_words, phrases (array of start and label, in words from 0, by start),
-    similar (array of label and share for each template met), score (1.0 with a phrase, else
+    similar (array of start, end, label and share for each block of text that holds enough of a
+    template's words; blocks of one label that overlap are one), score (1.0 with a phrase, else
     the largest share, else 0.0).
     NULL and empty texts have no words and nothing found. Repeated rows are judged one by
     one. Other columns of docs are ignored, whatever their names.
@@ -105,7 +126,7 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", thres
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(label).alias("label")))
 
     phrases = [labelled(_places(words, present, phrase), label) for phrase, label in PHRASES.items()]
-    similar = [F.struct(F.lit(label).alias("label"), _containment(words, present, t, frequency, threshold).alias("share")) for label, t in templates]
+    similar = [_blocks(words, present, label, t, frequency, threshold) for label, t in templates]
     # Few documents hold most words of a phrase or template, and which words one holds is a short list.
     taken_apart = docs.select(F.col(id), terms(F.col(text)).alias("_words"))
     known = taken_apart.select(id, "_words", F.array_intersect(F.array(*map(F.lit, vocabulary)), words).alias("_present"))
@@ -113,7 +134,7 @@ def find_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text", thres
         id,
         F.size(words).cast("long").alias("n_words"),
         F.array_sort(F.concat(*phrases)).alias("phrases"),
-        F.filter(F.array(*similar), lambda s: s["share"] > 0).alias("similar"),
+        F.array_sort(F.concat(*similar)).alias("similar"),
     )
     best = F.coalesce(F.array_max(F.col("similar.share")), F.lit(0.0))
     return found.withColumn("score", F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(best))
