@@ -219,12 +219,12 @@ def weather_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weather_current_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last published report of each station and day, kept current by a stream over the topic."""
     layout = new_layout(spark, "weather_current_observations")
-    changes = layout.table("observation_changes")
+    table = layout.table("observations")
     q = start_observations_stream(
-        spark, snapshot_topic(sf_dir, WEATHER), changes, layout.checkpoint("observations"), trigger=AVAILABLE_NOW
+        spark, snapshot_topic(sf_dir, WEATHER), table, layout.checkpoint("observations"), trigger=AVAILABLE_NOW
     )
     await_all([q])
-    return current_observations(spark, changes)
+    return current_observations(spark, table)
 
 
 def weather_monthly_climate(spark: SparkSession, sf_dir: str) -> DataFrame:

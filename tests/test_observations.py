@@ -35,16 +35,21 @@ def test_stream_keeps_the_last_report_in_any_order_of_arrival(spark, sf_small, l
     layout = new_layout(spark, "test_observations")
     topic = Topic(WEATHER.topic, path=layout.topic(WEATHER), rows_per_file=100)
     messages = spark.read.parquet(f"{sf_small}/weather_messages.parquet")
-    changes = layout.table("changes")
+    table = layout.table("observations")
+    assert current_observations(spark, table).count() == 0
     late_first = messages.stat.approxQuantile("offset", [0.5], 0.01)[0]
     for wave in (F.col("offset") >= late_first, F.col("offset") < late_first, F.lit(False)):
         messages.where(wave).write.mode("append").option("maxRecordsPerFile", 100).parquet(topic.path)
-        await_all([start_observations_stream(spark, topic, changes, layout.checkpoint("c"), trigger=AVAILABLE_NOW)])
-    found = current_observations(spark, changes)
+        await_all([start_observations_stream(spark, topic, table, layout.checkpoint("c"), trigger=AVAILABLE_NOW)])
+    found = current_observations(spark, table)
     assert found.columns == ["STATION", "obs_date", *[c for c in WEATHER.silver_columns if c != "STATION"]]
     got = {(r.STATION, r.obs_date): (r.TEMP, r.GUST, r.kafka_timestamp, r.ingested_at) for r in found.collect()}
     assert len(got) == found.count()
     assert got == {k: (r.TEMP, r.GUST, r.kafka_timestamp, r.ingested_at) for k, r in latest.items()}
+    # Each month's newest version holds all of its observations, so no other is read.
+    stored = spark.read.parquet(table)
+    newest = stored.groupBy("obs_month").agg(F.max("batch").alias("batch"))
+    assert stored.join(newest, ["obs_month", "batch"]).count() == len(latest) < stored.count()
 
 
 def test_monthly_climate(spark, sf_small, latest):
