@@ -9,7 +9,9 @@
 3. Run texts are laid out in shards. A shard's suffix array is refined by doubling, as
    Larsson and Sadakane do: only suffixes that aren't told apart yet are sorted again. It
    stops at `length` bytes. Shards are merged by binary search for their windows' hashes.
-4. The repeated windows go back to their documents, which lose every byte in one.
+4. A name that very much text shares, such as that of a short notice in a third of all
+   documents, isn't compared in one task. Its windows are counted one by one, by hash.
+5. The repeated windows go back to their documents, which lose every byte in one.
 """
 
 from __future__ import annotations
@@ -25,11 +27,14 @@ from pyspark.sql import functions as F
 from emberwx.llm.columns import whole_text
 from emberwx.llm.tables import saved
 from emberwx.llm.word_hashes import window_hashes
+from emberwx.operators.joins import join_small_side
 
 #: Bytes of the strings whose smallest hash names a window.
 SEED = 64
 #: Windows of a text that are looked at together, and suffixes in a shard (a power of two of at least twice that).
 PIECE, SHARD_BITS = 400_000, 20
+#: Bytes of text that one task compares, and that names may share before their windows are spread over all tasks.
+TASK_BYTES = 64_000_000
 
 
 def window_names(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,10 +150,31 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode()
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """key and spans (an array of start and end in bytes) of the rows (key, text) of docs that hold repeated passages."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def widespread_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """name, same and found (starts and ends of repeated stretches) of texts (name, same, part, copies), however many share a name.
+
+    Counts of equal windows are added up before the shuffle, so a window of a million texts is a few rows there.
+    """
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), 200):
+                some = batch.iloc[first : first + 200]
+                hashes = [window_hashes(np.frombuffer(part, np.uint8), length).view(np.int64) for part in some["part"]]
+                counts = [len(h) for h in hashes]
+                own = {c: np.repeat(some[c].to_numpy(), counts) for c in ("name", "same", "copies")}
+                yield pd.DataFrame({**own, "at": np.concatenate([np.arange(n) for n in counts]), "window": np.concatenate(hashes)})
 
+    def cover(at: pd.Series) -> pd.Series:
+        return at.map(lambda a: spans(np.bincount(a) > 0, length).ravel().tolist())
+
+    every = texts.mapInPandas(windows, "name long, same long, at int, window long, copies long")
+    again = every.groupBy("window").agg(F.sum("copies").alias("times")).where("times > 1").select("window")
+    marked = every.join(again, "window").groupBy("name", "same").agg(F.collect_list("at").alias("at"))
+    return marked.select("name", "same", F.pandas_udf(cover, "array<int>")("at").alias("found"))
+
+
+def repeated_spans(docs: DataFrame, length: int, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """key and spans (an array of start and end in bytes) of the rows (key, text) of docs that hold repeated passages."""
     def name_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 2000):
@@ -170,32 +196,42 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     data = _bytes(text)
                     for run in own:
                         part = data[run["start"] : run["start"] + run["windows"] + length - 1]
-                        rows.append((key, run["name"], run["start"], int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little", signed=True), part))
-                yield pd.DataFrame(rows, columns=["key", "name", "start", "same", "part"])
+                        same = int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little", signed=True)
+                        rows.append((key, run["name"], run["start"], same, len(part), part))
+                yield pd.DataFrame(rows, columns=["key", "name", "start", "same", "size", "part"])
 
-    texts = saved(docs.join(wanted, "key").mapInPandas(cut, "key long, name long, start long, same long, part binary"), "passages")
+    texts = saved(docs.join(wanted, "key").mapInPandas(cut, "key long, name long, start long, same long, size long, part binary"), "passages")
     different = texts.groupBy("name", "same").agg(F.first("part").alias("part"), F.count("*").alias("copies"))
+    sizes = texts.select("name", "same", "size").distinct().groupBy("name").agg(F.sum("size").alias("size"))
+    widespread = saved(sizes.where(F.col("size") > task_bytes).select("name"), "widespread")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // task_bytes + 1)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         marked = repeated_windows(list(rows["part"]), rows["copies"].to_numpy(), length)
         found = [spans(m, length).ravel().tolist() for m in marked]
         return pd.DataFrame({"name": rows["name"], "same": rows["same"], "found": found})[[len(f) > 0 for f in found]]
 
-    repeated = different.groupBy(F.pmod("name", F.lit(parts))).applyInPandas(compare, "name long, same long, found array<int>")
+    # Names are few beside their texts: at most one for each task_bytes of them.
+    usual = join_small_side(different, widespread, ["name"], "left_anti")
+    repeated = usual.groupBy(F.pmod("name", F.lit(parts))).applyInPandas(compare, "name long, same long, found array<int>")
+    if not widespread.isEmpty():
+        repeated = repeated.unionByName(widespread_repeats(join_small_side(different, widespread, ["name"], "left_semi"), length))
     placed = texts.select("key", "name", "start", "same").join(repeated, ["name", "same"])
     return placed.groupBy("key").agg(F.collect_set(F.struct("start", "found")).alias("spans"))
 
 
-def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 400, task_bytes: int = TASK_BYTES) -> DataFrame:
     """One row for each document: the id, n_bytes, removed (spans of start and end in bytes) and kept (the bytes that stay).
 
     Texts are taken as UTF-8. A byte is removed if it lies in a string of length bytes that
     also starts anywhere else in the corpus, be it in the same document; the first place is
     removed like the others. NULL and empty texts, and those shorter than length, keep all
     they have. Repeated rows are copies of each other. Other columns of docs are ignored.
+    task_bytes bounds the text that one task compares; the result doesn't depend on it.
     """
     keyed = docs.select(F.col(id).alias("id"), whole_text(F.col(text)).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    found = repeated_spans(keyed.select("key", "text").where(F.octet_length("text") >= length), length)
+    found = repeated_spans(keyed.select("key", "text").where(F.octet_length("text") >= length), length, task_bytes)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
