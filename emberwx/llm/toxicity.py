@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberwx.llm.columns import let
+
 CLAUSE = re.compile(r"[.!?;:\n|]+")
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -104,6 +106,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # the limit bounds what is broadcast
 
 
+def copies_name(text: Column, words: int = 3, hashes: int = 4) -> Column:
+    """The smallest few hashes of a text's word n-grams: mostly the same for near copies, different for other texts."""
+    def smallest(own: Column) -> Column:
+        grams = F.transform(own, lambda _, i: F.xxhash64(F.slice(own, i + 1, words)))
+        return F.slice(F.array_sort(F.array_distinct(grams)), 1, hashes)
+
+    return let(F.split(F.lower(text), r"\s+"), smallest)
+
+
 def fit_grammar(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, least_share: float = 0.02) -> Grammar:
     """Learn the insults and the probability from at most sample_size labelled documents.
 
@@ -113,9 +124,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, l
     document the grammar keeps its threats and its default coefficients.
     """
     sample = labelled_sample(docs, labels, sample_size)
-    # Copies of one text would make all of its rare words look like insults, so a family counts by a few members.
-    family = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w)))
-    several = sample.withColumn("family", family).dropDuplicates(["family", "toxic"])
+    # Copies of one text would make all of its rare words look like insults, so near copies mostly count once.
+    several = sample.withColumn("family", copies_name(F.col("text"))).dropDuplicates(["family", "toxic"])
     totals = {r["toxic"]: r["count"] for r in several.groupBy("toxic").count().collect()}
     least = max(4, least_share * totals.get(1, 0))
     stems = (several.select("text", "toxic").mapInPandas(_stem_counts, "stem string, clean long, toxic long")
