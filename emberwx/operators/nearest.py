@@ -13,10 +13,11 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwx.functions.timecols import utc_date
+from emberwx.operators.observations import PUBLISHED
 from emberwx.plans.layout import stored
 
 EARTH_KM = 6371.0
@@ -51,10 +52,10 @@ def _cube(latitude: Column, longitude: Column, side: float, shift: tuple[int, in
 
 
 def usual_side(reports: DataFrame) -> float:
-    """A cube side at which a day has about one station in a cube, or WHOLE if it has only a few."""
+    """A cube side within which most places have a few stations a day, or WHOLE if a day has only a few."""
     row = reports.agg(F.count("*").alias("n"), F.count_distinct("obs_date").alias("days")).first()
     a_day = row["n"] / max(1, row["days"])
-    return WHOLE if a_day < 50 else max(2.0**-16, 2.0 ** math.floor(math.log2(math.sqrt(4 * math.pi / a_day))))
+    return WHOLE if a_day < 50 else max(2.0**-16, math.sqrt(4 * math.pi / a_day))
 
 
 def around(latitude: Column, longitude: Column, side: float) -> Column:
@@ -65,41 +66,55 @@ def around(latitude: Column, longitude: Column, side: float) -> Column:
     return F.array(*[_cube(latitude, longitude, side, (x, y, z)) for x in steps for y in steps for z in steps])
 
 
-def search_outward(places: DataFrame, keys: list[str], best_in_reach: Callable[[DataFrame, float], DataFrame], side: float) -> DataFrame:
-    """The nearest match of each place, looked for in ever wider cubes.
+def search_outward(places: DataFrame, in_reach: Callable[[DataFrame, float], DataFrame], nearest: Column, side: float) -> DataFrame:
+    """``places`` with ``_best``, the nearest match of each, looked for in ever wider cubes.
 
-    ``places`` has ``keys``, ``lat`` and ``lon``. ``best_in_reach`` takes places with their ``cube`` and the
-    cubes' side, and gives ``keys``, ``distance_km`` and more of the best match in reach; at WHOLE
-    everything is in reach. Places with a match that none outside can beat don't go on.
+    ``places`` has ``_day``, ``_lat`` and ``_lon``; those without a day have no match. ``in_reach`` takes places with their
+    ``_cube`` and the cubes' side, and gives one row for each ``_day`` and ``_cube`` with ``_near``, an array of all that
+    is in reach from there; at WHOLE everything is. ``nearest`` picks the best of it, a struct with ``distance_km``.
+    Places with a match that none outside can beat don't go on.
     """
-    found = []
+    done = []
     while True:
-        cube = F.lit(0).cast("long") if side >= WHOLE else _cube(F.col("lat"), F.col("lon"), side)
-        best = best_in_reach(places.withColumn("cube", cube), side)
+        cube = F.lit(0).cast("long") if side >= WHOLE else _cube(F.col("_lat"), F.col("_lon"), side)
+        looking = places.withColumn("_cube", cube)
+        # Files are far smaller than their rows in memory, so the planner must not choose to broadcast by their size.
+        best = looking.join(in_reach(looking, side).hint("merge"), ["_day", "_cube"], "left").withColumn("_best", nearest).drop("_cube", "_near")
         if side >= WHOLE:  # few places come this far unless stations are few
-            return reduce(DataFrame.unionByName, found, best)
+            return reduce(DataFrame.unionByName, done, best)
+        looked = stored(best, "nearest")
         sure = 2 * EARTH_KM * math.asin(side / 2) * (1 - 1e-9)
-        found.append(stored(best.where(F.col("distance_km") < sure), "nearest_found"))
-        places = stored(places.join(found[-1], keys, "left_anti"), "places_left")
+        goes_on = F.col("_day").isNotNull() & F.coalesce(F.col("_best.distance_km") >= sure, F.lit(True))
+        done.append(looked.where(~goes_on))
+        places = looked.where(goes_on).drop("_best")
         side = min(WHOLE, side * 4)
 
 
+def _placed(detections: DataFrame) -> DataFrame:
+    """``detections`` with ``_day``, ``_lat`` and ``_lon`` to look up; ``_day`` is NULL where the coordinates are missing or out of bounds."""
+    known = on_earth(F.col("latitude"), F.col("longitude"))
+    return detections.withColumns({"_day": F.when(known, utc_date(F.col("acq_date"))), "_lat": F.col("latitude"), "_lon": one_longitude(F.col("longitude"))})
+
+
+def _away(station: Column) -> Column:
+    return distance_km(F.col("_lat"), F.col("_lon"), station["LATITUDE"], station["LONGITUDE"]).alias("distance_km")
+
+
 def nearest_stations(places: DataFrame, reports: DataFrame, side: float | None = None) -> DataFrame:
-    """``day``, ``lat``, ``lon``, ``distance_km`` and ``STATION`` for each place with a report that day.
+    """``places`` with ``_best``, the ``distance_km`` and ``STATION`` of the nearest station with a report that day.
 
-    ``places`` has distinct ``day``, ``lat`` and ``lon``; ``reports`` one row for each ``obs_date`` and ``STATION``,
+    ``places`` has ``_day``, ``_lat`` and ``_lon``; ``reports`` one row for each ``obs_date`` and ``STATION``,
     with ``LATITUDE`` and ``LONGITUDE``. Of stations at equal distance the smaller name counts.
     ``side`` is that of the first cubes, by default one that suits the number of stations.
     """
-    keys = ["day", "lat", "lon"]
 
-    def best_in_reach(some: DataFrame, side: float) -> DataFrame:
-        stations = reports.select(F.col("obs_date").alias("day"), "STATION", "LATITUDE", "LONGITUDE", F.explode(around(F.col("LATITUDE"), F.col("LONGITUDE"), side)).alias("cube"))
-        far = distance_km(F.col("lat"), F.col("lon"), F.col("LATITUDE"), F.col("LONGITUDE"))
-        best = F.min(F.struct(far.alias("distance_km"), "STATION")).alias("best")
-        return some.join(stations, ["day", "cube"]).groupBy(*keys).agg(best).select(*keys, "best.*")
+    def in_reach(_: DataFrame, side: float) -> DataFrame:
+        cubes = F.explode(around(F.col("LATITUDE"), F.col("LONGITUDE"), side)).alias("_cube")
+        stations = reports.select(F.col("obs_date").alias("_day"), F.struct("STATION", "LATITUDE", "LONGITUDE").alias("station"), cubes)
+        return stations.groupBy("_day", "_cube").agg(F.collect_list("station").alias("_near"))
 
-    return search_outward(places, keys, best_in_reach, side or usual_side(reports))
+    nearest = F.array_min(F.transform("_near", lambda s: F.struct(_away(s), s["STATION"].alias("STATION"))))
+    return search_outward(places, in_reach, nearest, side or usual_side(reports))
 
 
 def add_nearest_weather(detections: DataFrame, reports: DataFrame, measures: list[str], side: float | None = None) -> DataFrame:
@@ -108,17 +123,23 @@ def add_nearest_weather(detections: DataFrame, reports: DataFrame, measures: lis
     ``reports`` holds one row for each ``obs_date`` and ``STATION``. The new columns are NULL where no
     station reported that day or the detection's coordinates are missing or out of bounds.
     """
-    known = on_earth(F.col("latitude"), F.col("longitude"))
-    place = {"_day": F.when(known, utc_date(F.col("acq_date"))), "_lat": F.col("latitude"), "_lon": one_longitude(F.col("longitude"))}
-    keyed = detections.withColumns(place)
-    # Re-sends and neighbouring pixels share places, so each is looked up once.
-    places = stored(keyed.where("_day is not null").select(F.col("_day").alias("day"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon")).distinct(), "places")
     usable = reports.where(on_earth(F.col("LATITUDE"), F.col("LONGITUDE"))).withColumn("LONGITUDE", one_longitude(F.col("LONGITUDE")))
     weather = stored(usable.select("obs_date", "STATION", "LATITUDE", "LONGITUDE", *measures), "reports")
-    nearest = nearest_stations(places, weather, side).join(
-        weather.select(F.col("obs_date").alias("day"), "STATION", *measures), ["day", "STATION"])
-    found = nearest.select(F.col("day").alias("_day"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "STATION", "distance_km", *measures)
-    return keyed.join(found, ["_day", "_lat", "_lon"], "left").select(*detections.columns, "STATION", "distance_km", *measures)
+    found = nearest_stations(_placed(detections), weather, side).select(*detections.columns, "_day", "_best.*")
+    values = weather.select(F.col("obs_date").alias("_day"), "STATION", *measures).hint("merge")
+    return found.join(values, ["_day", "STATION"], "left").select(*detections.columns, "STATION", "distance_km", *measures)
+
+
+def newest_known(reports: DataFrame, days: int) -> DataFrame:
+    """For each station and ``_day``, which report is the newest known at what time.
+
+    ``reports`` has ``STATION``, ``obs_date``, ``kafka_timestamp``, ``partition`` and ``offset``. A report counts for its own day and
+    the ``days`` after it. It is the newest from after its publishing up to ``until``, when a newer one is published; ``until`` is NULL if none is.
+    """
+    each_day = reports.withColumn("_day", F.explode(F.sequence("obs_date", F.date_add("obs_date", days))))
+    newer = Window.partitionBy("STATION", "_day").orderBy(*[F.desc(c) for c in ("obs_date", *PUBLISHED)]).rowsBetween(Window.unboundedPreceding, -1)
+    spans = each_day.withColumn("until", F.min("kafka_timestamp").over(newer))
+    return spans.where(F.col("until").isNull() | (F.col("kafka_timestamp") < F.col("until")))
 
 
 def add_known_weather(detections: DataFrame, reports: DataFrame, measures: list[str], days: int = 7, side: float | None = None) -> DataFrame:
@@ -130,25 +151,29 @@ def add_known_weather(detections: DataFrame, reports: DataFrame, measures: list[
     is known or the detection's coordinates are missing or out of bounds. ``reports`` may hold
     several rows for a station and day, with ``partition`` and ``offset``.
     """
-    known = on_earth(F.col("latitude"), F.col("longitude"))
-    keyed = detections.withColumns({"_day": F.when(known, utc_date(F.col("acq_date"))), "_lat": F.col("latitude"), "_lon": one_longitude(F.col("longitude")), "_at": F.col("kafka_timestamp")})
-    keys = ["day", "lat", "lon", "at"]
-    places = stored(keyed.where("_day is not null").select(*[F.col(f"_{k}").alias(k) for k in keys]).distinct(), "places")
+    places = stored(_placed(detections).withColumn("_at", F.col("kafka_timestamp")), "places")
     usable = reports.where(on_earth(F.col("LATITUDE"), F.col("LONGITUDE"))).withColumn("LONGITUDE", one_longitude(F.col("LONGITUDE")))
-    newest = ["obs_date", "kafka_timestamp", "partition", "offset"]
-    weather = stored(usable.select("STATION", "LATITUDE", "LONGITUDE", *newest, *measures), "reports")
-
-    def best_in_reach(some: DataFrame, side: float) -> DataFrame:
-        # All reports of a station go wherever it ever stood, so that its newest one is always seen.
-        stood = weather.select("STATION", F.explode(around(F.col("LATITUDE"), F.col("LONGITUDE"), side)).alias("cube")).distinct()
-        looking = some.withColumn("obs_date", F.explode(F.sequence(F.date_sub("day", days), F.col("day"))))
-        pairs = looking.join(weather.join(stood, "STATION"), ["obs_date", "cube"]).where(F.col("kafka_timestamp") < F.col("at"))
-        values = F.struct("LATITUDE", "LONGITUDE", F.col("obs_date").alias("report_date"), *measures)
-        by_station = pairs.groupBy(*keys, "STATION").agg(F.max_by(values, F.struct(*newest)).alias("report"))
-        far = distance_km(F.col("lat"), F.col("lon"), F.col("report.LATITUDE"), F.col("report.LONGITUDE"))
-        best = F.min(F.struct(far.alias("distance_km"), "STATION", "report")).alias("best")
-        return by_station.groupBy(*keys).agg(best).select(*keys, "best.distance_km", "best.STATION", "best.report.report_date", *[f"best.report.{m}" for m in measures])
-
-    found = search_outward(places, keys, best_in_reach, side or usual_side(weather))
-    found = found.withColumnsRenamed({k: f"_{k}" for k in keys})
-    return keyed.join(found, [f"_{k}" for k in keys], "left").select(*detections.columns, "STATION", "report_date", "distance_km", *measures)
+    report = ["STATION", "obs_date", *PUBLISHED]
+    weather = stored(usable.select(*report, "LATITUDE", "LONGITUDE", *measures).dropDuplicates(report), "reports")
+    known = stored(newest_known(weather.select(*report, "LATITUDE", "LONGITUDE"), days), "known_reports")
+
+    def in_reach(some: DataFrame, side: float) -> DataFrame:
+        asked = some.where("_day is not null").groupBy("_day", "_cube").agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
+        if side >= WHOLE:
+            reached = known.join(F.broadcast(asked), "_day")  # one row for each day of the calendar
+        else:
+            # A station counts wherever it ever stood, so that its newest report is always seen.
+            stood = weather.select("STATION", "LATITUDE", "LONGITUDE").distinct().select("STATION", F.explode(around(F.col("LATITUDE"), F.col("LONGITUDE"), side)).alias("_cube")).distinct()
+            reached = asked.join(stood.hint("merge"), "_cube").join(known.hint("merge"), ["STATION", "_day"])
+        in_time = (F.col("kafka_timestamp") < F.col("last")) & F.coalesce(F.col("until") >= F.col("first"), F.lit(True))
+        return reached.where(in_time).groupBy("_day", "_cube").agg(F.collect_list(F.struct(*report, "LATITUDE", "LONGITUDE", "until")).alias("_near"))
+
+    def is_newest(r: Column) -> Column:
+        return (r["kafka_timestamp"] < F.col("_at")) & (r["until"].isNull() | (r["until"] >= F.col("_at")))
+
+    nearest = F.array_min(F.transform(F.filter("_near", is_newest), lambda r: F.struct(_away(r), *[r[c].alias(c) for c in report])))
+    found = search_outward(places, in_reach, nearest, side or usual_side(weather))
+    found = found.select(*detections.columns, "_best.distance_km", *[F.col(f"_best.{c}").alias(f"_{c}") for c in report])
+    values = weather.select(*[F.col(c).alias(f"_{c}") for c in report], *measures).hint("merge")
+    return found.join(values, [f"_{c}" for c in report], "left").select(
+        *detections.columns, F.col("_STATION").alias("STATION"), F.col("_obs_date").alias("report_date"), "distance_km", *measures)

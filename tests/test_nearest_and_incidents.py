@@ -49,6 +49,15 @@ def test_nearest_station(spark, side):
     assert {r["STATION"] for r in found if r["id"] == 301} == {min("S0", "TWIN")}
 
 
+def test_reports_are_never_broadcast(spark):
+    """A day's stations and all detections grow with the feeds, so no join may pass them through the driver."""
+    fires = spark.createDataFrame([(_at(DAY), 1.0, 2.0)], "acq_date timestamp, latitude float, longitude float")
+    stations = spark.createDataFrame([(DAY, "S", 1.0, 2.0, 3.0)], "obs_date date, STATION string, LATITUDE float, LONGITUDE float, TEMP float")
+    found = add_nearest_weather(fires, stations, ["TEMP"])
+    assert [r["TEMP"] for r in found.collect()] == [3.0]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_incidents(spark):
     pick = random.Random(5)
     rows = []
