@@ -33,7 +33,8 @@ def cell_days(activity: DataFrame) -> DataFrame:
     days = fires.select("day").distinct().where(F.col("day") < F.lit(last))
     pairs = cells.select(*CELL, F.explode(F.sequence("first", F.lit(last))).alias("day")).join(F.broadcast(days), "day", "left_semi")
     tomorrow = fires.select(F.date_sub("day", 1).alias("day"), *CELL, F.lit(1).alias("fire_next_day"))
-    rows = pairs.join(fires, ["day", *CELL], "left").join(tomorrow, ["day", *CELL], "left")
+    # Burned cells are many, though their files are small: a broadcast, chosen by file size, would pass them all through the driver.
+    rows = pairs.join(fires.hint("merge"), ["day", *CELL], "left").join(tomorrow.hint("merge"), ["day", *CELL], "left")
     past = Window.partitionBy(*CELL).orderBy(F.unix_date("day"))
     burned = F.col("detections").isNotNull()
     return rows.withColumns({

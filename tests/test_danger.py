@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from emberwx.plans.danger import FIRES, cell_days, forecast_danger
-from emberwx.plans.layout import new_layout
+from emberwx.plans.layout import new_layout, stored
 
 DAY = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -46,3 +46,9 @@ def test_cell_days_and_forecast(spark):
     assert {(r["day"], r["lat_bucket"]): r["fire_next_day"] for r in rows} == {k: v[-1] for k, v in want.items() if k[0] in tested}
     assert all(0 <= r["probability"] <= 1 for r in rows)
     assert spark.read.parquet(layout.table("danger_report")).count() == 1
+
+
+def test_only_the_calendar_is_broadcast(spark):
+    activity = stored(_activity(spark, {(0, 1): 1, (1, 1): 2, (1, 2): 1, (2, 1): 1}), "test_activity")
+    plan = cell_days(activity)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 2
