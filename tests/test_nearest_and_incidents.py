@@ -7,7 +7,7 @@ import random
 import pytest
 
 from emberwx.operators.incidents import assign_incidents, summarise_incidents
-from emberwx.operators.nearest import add_nearest_weather
+from emberwx.operators.nearest import add_nearest_weather, newest_known
 
 DAY = dt.date(2024, 3, 1)
 
@@ -58,6 +58,21 @@ def test_reports_are_never_broadcast(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_newest_known_report(spark):
+    """At any time each station has one newest report at most, the one that a search through all reports finds."""
+    pick = random.Random(7)
+    start = _at(DAY)
+    reports = [("S", DAY + dt.timedelta(days=pick.randint(0, 5)), start + dt.timedelta(hours=pick.randint(0, 200)), 0, k) for k in range(30)]
+    spans = newest_known(spark.createDataFrame(reports, "STATION string, obs_date date, kafka_timestamp timestamp, partition int, offset long"), 3)
+    spans = spans.selectExpr("_day", "offset", "unix_seconds(kafka_timestamp) since", "unix_seconds(until) until").collect()
+    for day in (DAY + dt.timedelta(days=k) for k in range(10)):
+        for hour in range(0, 220, 5):
+            at = start + dt.timedelta(hours=hour)
+            known = [r[1:] for r in reports if 0 <= (day - r[1]).days <= 3 and r[2] < at]
+            found = [s["offset"] for s in spans if s["_day"] == day and s["since"] < at.timestamp() and (s["until"] is None or at.timestamp() <= s["until"])]
+            assert found == ([max(known)[-1]] if known else [])
+
+
 def test_incidents(spark):
     pick = random.Random(5)
     rows = []
