@@ -52,3 +52,12 @@ def test_weather_triggers_keep_to_the_feeds_own_cap(spark, sf_mid):
     await_all([query])
     taken = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"] > 0]
     assert len(taken) > 1 and max(taken) <= WEATHER.max_per_trigger == 500
+
+
+def test_files_of_unknown_size_go_together(spark, sf_small):
+    layout = new_layout(spark, "test_together")
+    topic = Topic(FIRE.topic, path=layout.topic(FIRE))
+    spark.read.parquet(f"{sf_small}/fire_messages.parquet").repartition(6).write.parquet(topic.path)
+    query = start_silver_stream(spark, FIRE, topic, layout.silver(FIRE), layout.checkpoint("s"), trigger=AVAILABLE_NOW)
+    await_all([query])
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 1
