@@ -4,7 +4,7 @@ Places and stations are points in space, and the nearest in a straight line is a
 over ground, so poles and the 180 degree line need no special care. Space is cut into cubes.
 A place looks at stations in its own cube and those around it; if the best of them is nearer
 than a cube's side, no other can be nearer. Places without such a station look again in
-cubes four times as wide, and at last among all stations of the day.
+wider cubes, at first twice as wide, and at last among all stations of the day.
 """
 
 from __future__ import annotations
@@ -66,20 +66,20 @@ def around(latitude: Column, longitude: Column, side: float) -> Column:
     return F.array(*[_cube(latitude, longitude, side, (x, y, z)) for x in steps for y in steps for z in steps])
 
 
-def search_outward(places: DataFrame, in_reach: Callable[[DataFrame, float], DataFrame], nearest: Column, side: float) -> DataFrame:
+def search_outward(places: DataFrame, in_reach: Callable[[DataFrame, float], DataFrame], nearest: Column, side: float, when: tuple[str, ...] = ("_day",)) -> DataFrame:
     """``places`` with ``_best``, the nearest match of each, looked for in ever wider cubes.
 
     ``places`` has ``_day``, ``_lat`` and ``_lon``; those without a day have no match. ``in_reach`` takes places with their
-    ``_cube`` and the cubes' side, and gives one row for each ``_day`` and ``_cube`` with ``_near``, an array of all that
-    is in reach from there; at WHOLE everything is. ``nearest`` picks the best of it, a struct with ``distance_km``.
+    ``_cube`` and the cubes' side, and gives one row for each ``_cube`` and time (the columns ``when``) with ``_near``, an
+    array of all that is in reach from there; at WHOLE everything is. ``nearest`` picks the best of it, a struct with ``distance_km``.
     Places with a match that none outside can beat don't go on.
     """
-    done = []
+    done, wider = [], 2
     while True:
         cube = F.lit(0).cast("long") if side >= WHOLE else _cube(F.col("_lat"), F.col("_lon"), side)
         looking = places.withColumn("_cube", cube)
         # Files are far smaller than their rows in memory, so the planner must not choose to broadcast by their size.
-        best = looking.join(in_reach(looking, side).hint("merge"), ["_day", "_cube"], "left").withColumn("_best", nearest).drop("_cube", "_near")
+        best = looking.join(in_reach(looking, side).hint("merge"), [*when, "_cube"], "left").withColumn("_best", nearest).drop("_cube", "_near")
         if side >= WHOLE:  # few places come this far unless stations are few
             return reduce(DataFrame.unionByName, done, best)
         looked = stored(best, "nearest")
@@ -87,7 +87,8 @@ def search_outward(places: DataFrame, in_reach: Callable[[DataFrame, float], Dat
         goes_on = F.col("_day").isNotNull() & F.coalesce(F.col("_best.distance_km") >= sure, F.lit(True))
         done.append(looked.where(~goes_on))
         places = looked.where(goes_on).drop("_best")
-        side = min(WHOLE, side * 4)
+        # Most find a station in the next cubes, so these stay small; the few others soon look everywhere.
+        side, wider = min(WHOLE, side * wider), wider * 2
 
 
 def _placed(detections: DataFrame) -> DataFrame:
@@ -151,28 +152,31 @@ def add_known_weather(detections: DataFrame, reports: DataFrame, measures: list[
     is known or the detection's coordinates are missing or out of bounds. ``reports`` may hold
     several rows for a station and day, with ``partition`` and ``offset``.
     """
-    places = stored(_placed(detections).withColumn("_at", F.col("kafka_timestamp")), "places")
+    # Places are matched by the date of publishing too: within a day a station has few newest reports, over months many.
+    when = ("_day", "_published")
+    at = F.col("kafka_timestamp")
+    places = stored(_placed(detections).withColumns({"_at": at, "_published": F.coalesce(utc_date(at), F.col("_day"))}), "places")
     usable = reports.where(on_earth(F.col("LATITUDE"), F.col("LONGITUDE"))).withColumn("LONGITUDE", one_longitude(F.col("LONGITUDE")))
     report = ["STATION", "obs_date", *PUBLISHED]
     weather = stored(usable.select(*report, "LATITUDE", "LONGITUDE", *measures).dropDuplicates(report), "reports")
     known = stored(newest_known(weather.select(*report, "LATITUDE", "LONGITUDE"), days), "known_reports")
 
     def in_reach(some: DataFrame, side: float) -> DataFrame:
-        asked = some.where("_day is not null").groupBy("_day", "_cube").agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
+        asked = some.where("_day is not null").groupBy(*when, "_cube").agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
         if side >= WHOLE:
-            reached = known.join(F.broadcast(asked), "_day")  # one row for each day of the calendar
+            reached = known.join(F.broadcast(asked), "_day")  # bounded by the calendar
         else:
             # A station counts wherever it ever stood, so that its newest report is always seen.
             stood = weather.select("STATION", "LATITUDE", "LONGITUDE").distinct().select("STATION", F.explode(around(F.col("LATITUDE"), F.col("LONGITUDE"), side)).alias("_cube")).distinct()
             reached = asked.join(stood.hint("merge"), "_cube").join(known.hint("merge"), ["STATION", "_day"])
         in_time = (F.col("kafka_timestamp") < F.col("last")) & F.coalesce(F.col("until") >= F.col("first"), F.lit(True))
-        return reached.where(in_time).groupBy("_day", "_cube").agg(F.collect_list(F.struct(*report, "LATITUDE", "LONGITUDE", "until")).alias("_near"))
+        return reached.where(in_time).groupBy(*when, "_cube").agg(F.collect_list(F.struct(*report, "LATITUDE", "LONGITUDE", "until")).alias("_near"))
 
     def is_newest(r: Column) -> Column:
         return (r["kafka_timestamp"] < F.col("_at")) & (r["until"].isNull() | (r["until"] >= F.col("_at")))
 
     nearest = F.array_min(F.transform(F.filter("_near", is_newest), lambda r: F.struct(_away(r), *[r[c].alias(c) for c in report])))
-    found = search_outward(places, in_reach, nearest, side or usual_side(weather))
+    found = search_outward(places, in_reach, nearest, side or usual_side(weather), when)
     found = found.select(*detections.columns, "_best.distance_km", *[F.col(f"_best.{c}").alias(f"_{c}") for c in report])
     values = weather.select(*[F.col(c).alias(f"_{c}") for c in report], *measures).hint("merge")
     return found.join(values, [f"_{c}" for c in report], "left").select(

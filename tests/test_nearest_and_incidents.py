@@ -5,9 +5,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberwx.operators.incidents import assign_incidents, summarise_incidents
-from emberwx.operators.nearest import add_nearest_weather, newest_known
+from emberwx.operators.nearest import add_known_weather, add_nearest_weather, newest_known, search_outward
 
 DAY = dt.date(2024, 3, 1)
 
@@ -73,6 +74,43 @@ def test_newest_known_report(spark):
             assert found == ([max(known)[-1]] if known else [])
 
 
+def test_known_weather_of_early_and_late_detections(spark):
+    """Whenever a detection is published, it gets the nearest of the stations' newest reports known by then."""
+    pick = random.Random(11)
+    start = _at(DAY)
+    places = [(float(pick.randint(-80, 80)), float(pick.randint(-180, 179))) for _ in range(40)]
+    reports = [(f"S{k % 40}", DAY + dt.timedelta(days=pick.randint(0, 9)), start + dt.timedelta(hours=pick.randint(0, 400)), 0, k, *places[k % 40], float(k)) for k in range(200)]
+    fires = [(k, _at(DAY + dt.timedelta(days=pick.randint(0, 9))), float(pick.randint(-80, 80)), float(pick.randint(-180, 179)), start + dt.timedelta(hours=pick.randint(0, 900))) for k in range(200)]
+    fires += [(200, start, 0.0, 0.0, None), (201, start, 91.0, 0.0, start)]
+    found = add_known_weather(
+        spark.createDataFrame(fires, "id int, acq_date timestamp, latitude float, longitude float, kafka_timestamp timestamp"),
+        spark.createDataFrame(reports, "STATION string, obs_date date, kafka_timestamp timestamp, partition int, offset long, LATITUDE float, LONGITUDE float, TEMP float"), ["TEMP"], side=2.0**-4).collect()
+    assert sorted(r["id"] for r in found) == list(range(202))
+    for row in found:
+        _, day, *place, at = fires[row["id"]]
+        known = {}
+        for r in reports:
+            if at is not None and place[0] <= 90 and r[2] < at and 0 <= (day.date() - r[1]).days <= 7:
+                known[r[0]] = max(known.get(r[0], r[1:]), r[1:])
+        far = {r[-1]: _km(place, r[4:6]) for r in known.values()}
+        assert (row["TEMP"] is None) == (not far)
+        if far:
+            assert row["distance_km"] == pytest.approx(min(far.values()), abs=1e-3) and far[row["TEMP"]] == pytest.approx(min(far.values()), abs=1e-3)
+
+
+def test_the_next_cubes_are_only_twice_as_wide(spark):
+    """Many places have no station in the first cubes; four times as wide would give each of them 16 times the stations."""
+    sides = []
+
+    def nothing(places, side):
+        sides.append(side)
+        return places.select("_day", "_cube", F.array(F.struct(F.lit(None).cast("double").alias("distance_km"))).alias("_near")).limit(0)
+
+    places = spark.createDataFrame([(DAY, 1.0, 2.0)], "_day date, _lat double, _lon double")
+    assert search_outward(places, nothing, F.col("_near")[0], 2.0**-5).count() == 1
+    assert sides[:2] == [2.0**-5, 2.0**-4] and sides[-1] == 2.0 and len(sides) <= 5
+
+
 def test_incidents(spark):
     pick = random.Random(5)
     rows = []
